@@ -14,6 +14,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marquee.shipping import by_value
+
+by_value(__name__)
+
 # White space as Unicode defines it, plus the ASCII information separators
 # (U+001C..U+001F) that Python also treats as white space.
 WS = r"[\s\x{1C}-\x{1F}]"
