@@ -28,3 +28,16 @@ def csv_fields(line: Column) -> Column:
         value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
     return F.transform(csv_raw_fields(line), one)
+
+
+def csv_quote(value: Column) -> Column:
+    """One field as RFC 4180 text: quoted (inner quotes doubled) when it holds
+    a comma, quote or line end; null as an empty field."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text), F.lit(""))
+
+
+def csv_line(*values: Column) -> Column:
+    """A CSV record line from field values."""
+    return F.concat_ws(",", *[csv_quote(v) for v in values])

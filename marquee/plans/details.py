@@ -264,3 +264,16 @@ def show_names(shows: DataFrame) -> DataFrame:
     """Distinct ``(mt20id, name)`` pairs of current shows, clean split rule."""
     return (shows.select("mt20id", F.explode(F.array_distinct(
         split_cast_clean(F.col("prfcast")))).alias("name")))
+
+
+def window_cast_bridge(docs: DataFrame, as_of: dt.date, months: int = 3) -> DataFrame:
+    """Bridge rows of the shows running within ``months`` after ``as_of``.
+
+    Detail documents are parsed, each show's latest good document is kept,
+    shows overlapping ``[as_of, as_of + months]`` are selected and their
+    cast lists split with the original loader's rule.
+    """
+    from marquee.functions.dates import forward_window
+    shows = current_shows(parse_details(docs))
+    return cast_bridge(shows.where(forward_window(F.col("prfpdfrom"), F.col("prfpdto"),
+                                                  as_of, months)))
