@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted field (doubled quotes inside) or unquoted text up to
-# the next comma.  Possessive quantifiers keep long fields off the stack.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after its leading comma: a quoted field (doubled quotes inside)
+# or unquoted text up to the next comma.  Every match consumes a comma, so
+# empty fields are never skipped; possessive quantifiers keep long fields
+# off the stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def csv_raw_fields(line: Column) -> Column:
     """The line's fields as written (quotes still on quoted fields)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def csv_fields(line: Column) -> Column:

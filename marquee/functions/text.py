@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.shipping import by_value
 
@@ -86,7 +87,7 @@ def normal_title_text(s: str | None) -> str | None:
     return _TITLE_DROP.sub("", unicodedata.normalize("NFKC", s).lower())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_title_udf(s: pd.Series) -> pd.Series:
     return s.map(normal_title_text, na_action="ignore")
 
@@ -102,7 +103,7 @@ def nfkc_lower_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc_lower_udf(s: pd.Series) -> pd.Series:
     return s.map(nfkc_lower_text, na_action="ignore")
 

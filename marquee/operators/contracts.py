@@ -88,11 +88,16 @@ class ContractViolation(Exception):
 
 def assert_writable(df: DataFrame, contract: TableContract,
                     allow_duplicates: bool = False) -> None:
-    """Block a write while the key is duplicated or a required value is null."""
-    bad = violations(df, contract)
+    """Block a write while the key is duplicated or a key value is null.
+
+    Other violations (nulls in required non-key columns, long text) are
+    reported by ``violations`` and do not block.
+    """
+    key_only = TableContract(contract.name, contract.schema, contract.key,
+                             required=contract.key)
+    bad = violations(df, key_only)
     if allow_duplicates:
         bad = bad.where(F.col("kind") != "duplicate_key")
-    bad = bad.where(F.col("kind") != "too_long")
     first = bad.limit(1).collect()
     if first:
         raise ContractViolation(f"{contract.name}: {first[0].asDict()}")
