@@ -28,9 +28,14 @@ _TRIM_WS = rf"(?U)^{WS}+|{WS}+$"
 ET_AL = "등"
 
 
+# Every Unicode white-space character, for character-set trimming.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(
+    chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(c: Column) -> Column:
-    """Trim any Unicode white space from both ends."""
-    return F.regexp_replace(c, _TRIM_WS, "")
+    """Trim any Unicode white space from both ends (a character-set trim)."""
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def blank_to_null(c: Column) -> Column:

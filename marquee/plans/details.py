@@ -48,8 +48,10 @@ def parse_details(docs: DataFrame) -> DataFrame:
     decoded, trimmed text, blanks as null; other rows carry no fields.
     """
     parsed = parse_envelope(F.col("body"), DETAIL_FIELDS, with_styurls=True)
+    # The parse runs inside a one-row generator: filters on its result stay
+    # above it, so each body is parsed exactly once.
     x = docs.select("fetch_id", "run_date", "mt20id", "fetched_at", "http_status",
-                    "body", parsed.alias("x"))
+                    "body", F.inline(F.array(F.struct(parsed.alias("x")))))
     recs = F.coalesce(F.col("x.db"), F.array())
     rec = F.col("x.db")[0]
     doc_id = blank_to_null(rec["mt20id"])
