@@ -37,7 +37,7 @@ SEARCH_TREND = TableContract("search_trend", TREND_FIELDS, ("seq_no",),
 _INT_POSITIONS = [0, 1, 6, 7, 8]
 
 
-def parse_trend_lines(lines: DataFrame) -> DataFrame:
+def parse_trend_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Record lines with fields, validity and the list code of their file."""
     r = split_records(lines)
     f = F.col("fields")
@@ -47,7 +47,7 @@ def parse_trend_lines(lines: DataFrame) -> DataFrame:
         kind = "bigint" if i == 0 else "int"
         ints_ok = ints_ok & (v.isNull() | int_field(v, kind).isNotNull())
     ok = (F.size("fields") == 10) & ints_ok
-    return r.select("file_name", "line_no", "delivered_at", "line", "fields",
+    return r.select("file_name", "line_no", "delivered_at", "line", "fields", *keep,
                     F.regexp_extract("file_name", r"^search_trend_(.*)_[^_]*$", 1).alias("list_code"),
                     ok.alias("accepted"))
 

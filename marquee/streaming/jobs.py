@@ -128,12 +128,13 @@ def trend_copies_stream(lines: DataFrame) -> DataFrame:
     once no copy of it can be accepted any more.
     """
     day = F.to_timestamp(F.regexp_extract("file_name", r"_(\d{8})\.csv$", 1), "yyyyMMdd")
-    timely = (lines.withWatermark("delivered_at", f"{LATENESS_DAYS + 1} days")
+    timely = (lines.withColumn("event_time", F.col("delivered_at").cast("timestamp"))
+              .withWatermark("event_time", f"{LATENESS_DAYS + 1} days")
               .where(F.col("delivered_at") <= day + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")))
-    p = parse_trend_lines(timely).where("accepted").select(
-        "file_name", "delivered_at", "line_no", "list_code",
+    p = parse_trend_lines(timely, keep=("event_time",)).where("accepted").select(
+        "file_name", "delivered_at", "event_time", "line_no", "list_code",
         F.struct(*bind(F.col("fields"), TREND_FIELDS)).alias("rec"))
-    per_copy = p.groupBy("file_name", "delivered_at").agg(
+    per_copy = p.groupBy("file_name", "delivered_at", "event_time").agg(
         F.first("list_code").alias("list_code"),
         F.collect_list(F.struct("line_no", "rec")).alias("recs"))
     return per_copy
@@ -155,7 +156,7 @@ def trend_stream_daily(spark: SparkSession, data_dir: str, root: str | None = No
     copies = trend_copies_stream(lines)
     table = VersionedTable(spark, f"{root}/files", ["file_name"])
     run_update_stream(copies, table, f"{root}/_checkpoint", combine=_replace_file_rows)
-    files = table.read()
+    files = table.read().drop("event_time")
     recs = (files.select("list_code", F.explode(F.array_distinct("recs")).alias("x"))
             .select("list_code", "x.rec.*"))
     return recs.groupBy("list_code", "sccnt_de", "srchwrd_nm").agg(
