@@ -279,3 +279,32 @@ def window_cast_bridge(docs: DataFrame, as_of: dt.date, months: int = 3) -> Data
     shows = current_shows(parse_details(docs))
     return cast_bridge(shows.where(forward_window(F.col("prfpdfrom"), F.col("prfpdto"),
                                                   as_of, months)))
+
+
+# Text columns of a parsed detail that the field profile covers, in order.
+PROFILED = ["doc_mt20id", "mt10id", "prfnm"] + PARSED_TEXT[2:]
+
+
+def field_profile(parsed: DataFrame) -> DataFrame:
+    """Presence, blanks, longest value and distinct values of every text field.
+
+    The fields are unpivoted to ``(column_name, value)`` rows; distinct
+    values are counted by a two-level aggregation (value counts per column,
+    then per column), each with a map-side partial step.
+    """
+    good = good_details(parsed)
+    long = good.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PROFILED]))
+        .alias("kv")).select("kv.column_name", "kv.value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("docs"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint")
+        .alias("nulls"),
+        F.max(F.length("value")).cast("int").alias("max_len"),
+        F.count("value").alias("distinct_values"))
+
+
+def detail_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality profile of every detail field over all good documents."""
+    return field_profile(detail_parse(spark, data_dir))

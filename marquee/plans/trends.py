@@ -115,10 +115,14 @@ def trend_sum_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 + F.col("pc_sccnt_value"))).alias("diff"))
 
 
-def gaps(trends: DataFrame) -> DataFrame:
-    """Missing days per list and the matching gaps in record ids."""
-    days = trends.select("list_code", F.to_date("sccnt_de", "yyyyMMdd").alias("d")) \
-        .where(F.col("d").isNotNull()).distinct()
+def gaps(trends: DataFrame, files: DataFrame) -> DataFrame:
+    """Missing days per list (from the days that have a file) and the gaps in
+    the list's loaded record ids."""
+    days = (files.select(F.regexp_extract("file_name", r"^search_trend_(.*)_[^_]*$", 1)
+                         .alias("list_code"),
+                         F.to_date(F.regexp_extract("file_name", r"_(\d{8})\.csv$", 1),
+                                   "yyyyMMdd").alias("d"))
+            .where(F.col("d").isNotNull()).distinct())
     w = Window.partitionBy("list_code").orderBy("d")
     nxt = days.select("list_code", "d", F.lead("d").over(w).alias("n"))
     missing = (nxt.where(F.datediff("n", "d") > 1)
@@ -140,7 +144,8 @@ def gaps(trends: DataFrame) -> DataFrame:
 
 def trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days per trend list and the matching gaps in record ids."""
-    return gaps(_trends(spark, data_dir))
+    lines = read_table(spark, data_dir, "trend_lines")
+    return gaps(load_trend_lines(lines, with_source=True), lines.select("file_name"))
 
 
 def rolling_7d(daily: DataFrame) -> DataFrame:
