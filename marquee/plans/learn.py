@@ -77,3 +77,77 @@ def genre_predictions(shows: DataFrame) -> DataFrame:
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out genre predictions of a text classifier trained on the catalogue."""
     return genre_predictions(show_texts(read_table(spark, data_dir, "detail_docs")))
+
+
+# ---------------------------------------------------------------- chart forecast
+
+
+def chart_features(ranks: DataFrame, volumes: DataFrame | None = None) -> DataFrame:
+    """One row per (list, show, month) charted, with history features and
+    whether the show charts again in the next calendar month (``label``)."""
+    from pyspark.sql import Window
+    mi = F.substring("p_ymd", 1, 4).cast("int") * 12 + F.substring("p_ymd", 5, 2).cast("int")
+    r = (ranks.groupBy("list_code", "pblprfr_nm", "p_ymd").agg(F.min("rank_co").alias("rank_co"))
+         .withColumn("mi", mi))
+    w = Window.partitionBy("list_code", "pblprfr_nm").orderBy("mi")
+    hist = r.select(
+        "list_code", "pblprfr_nm", "p_ymd", "mi", "rank_co",
+        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("months_so_far"),
+        F.min("rank_co").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("best_so_far"),
+        F.coalesce(F.col("mi") - F.lag("mi").over(w), F.lit(0)).alias("gap"),
+        (F.lead("mi").over(w) == F.col("mi") + 1).alias("next_present"))
+    if volumes is not None:
+        hist = hist.join(volumes, ["pblprfr_nm", "p_ymd"], "left")
+    else:
+        hist = hist.withColumn("volume", F.lit(None).cast("double"))
+    return hist.withColumn("log_volume", F.log1p(F.coalesce(F.col("volume"), F.lit(0.0)))) \
+        .withColumn("label", F.coalesce(F.col("next_present"), F.lit(False)).cast("double"))
+
+
+def chart_volumes(ranks: DataFrame, trends: DataFrame, shows: DataFrame) -> DataFrame:
+    """Monthly search volume of the keyword linked to each chart title."""
+    from marquee.plans.links import chart_links, keyword_links
+    kw = keyword_links(trends, shows).select("srchwrd_nm", F.explode("shows").alias("mt20id"))
+    vol = (trends.groupBy("srchwrd_nm", F.substring("sccnt_de", 1, 6).alias("p_ymd"))
+           .agg(F.sum("sccnt_sm_value").cast("double").alias("v")))
+    title = chart_links(ranks, shows).select("pblprfr_nm", F.explode("mt20ids").alias("mt20id")) \
+        .distinct()
+    return (title.join(kw, "mt20id").join(vol, "srchwrd_nm")
+            .groupBy("pblprfr_nm", "p_ymd").agg(F.sum("v").alias("volume")))
+
+
+def forecast_presence(features: DataFrame, holdout_months: int = 6) -> DataFrame:
+    """Train on earlier months, score the last ``holdout_months`` months and the
+    month after the last (whose outcome is not known yet)."""
+    from pyspark.ml.feature import VectorAssembler
+    last = features.agg(F.max("mi")).first()[0]
+    cut = last - holdout_months
+    cols = ["rank_co", "months_so_far", "best_so_far", "gap", "log_volume"]
+    vec = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
+    train = vec.transform(features.where((F.col("mi") <= cut - 1)))
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    scored = model.transform(vec.transform(features.where(F.col("mi") > cut - 1)))
+    from pyspark.ml.functions import vector_to_array
+    return scored.select(
+        "list_code", "pblprfr_nm", "p_ymd", "rank_co", "volume",
+        vector_to_array("probability")[1].alias("p_next_present"),
+        (F.col("prediction") == 1.0).alias("predicted_present"),
+        F.when(F.col("mi") < last, F.col("label") == 1.0).alias("actual_present"))
+
+
+def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each charted show charts again next month in its list.
+
+    Features: this month's rank, months charted so far, best rank so far,
+    months since the previous charting and the linked keyword's search
+    volume; a logistic regression trained on earlier months scores the
+    later ones (``actual_present`` is known except for the last month).
+    """
+    from marquee.plans.details import current_shows, detail_parse
+    from marquee.plans.ranking import load_rank_lines
+    from marquee.plans.trends import load_trend_lines
+    ranks = load_rank_lines(read_table(spark, data_dir, "rank_lines"))
+    trends = load_trend_lines(read_table(spark, data_dir, "trend_lines"))
+    shows = current_shows(detail_parse(spark, data_dir))
+    feats = chart_features(ranks, chart_volumes(ranks, trends, shows)).cache()
+    return forecast_presence(feats)
