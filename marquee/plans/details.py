@@ -17,7 +17,7 @@ from marquee.functions.dates import dotted_date
 from marquee.functions.text import blank_to_null, split_cast, split_cast_clean
 from marquee.operators.latest import latest_by_key, upsert_latest
 from marquee.sources.tables import read_table
-from marquee.sources.xml import DETAIL_FIELDS, fetch_status, parse_envelope
+from marquee.sources.xml import DETAIL_FIELDS, fetch_status, parse_envelope, spread_for_parsing
 
 # Text columns of a parsed detail, in output order.
 PARSED_TEXT = ["mt10id", "prfnm", "fcltynm", "prfcast", "prfcrew", "prfruntime",
@@ -50,8 +50,9 @@ def parse_details(docs: DataFrame) -> DataFrame:
     parsed = parse_envelope(F.col("body"), DETAIL_FIELDS, with_styurls=True)
     # The parse runs inside a one-row generator: filters on its result stay
     # above it, so each body is parsed exactly once.
-    x = docs.select("fetch_id", "run_date", "mt20id", "fetched_at", "http_status",
-                    "body", F.inline(F.array(F.struct(parsed.alias("x")))))
+    x = spread_for_parsing(docs).select(
+        "fetch_id", "run_date", "mt20id", "fetched_at", "http_status",
+        "body", F.inline(F.array(F.struct(parsed.alias("x")))))
     recs = F.coalesce(F.col("x.db"), F.array())
     rec = F.col("x.db")[0]
     doc_id = blank_to_null(rec["mt20id"])

@@ -29,6 +29,21 @@ DETAIL_FIELDS = ["mt20id", "mt10id", "prfnm", "prfpdfrom", "prfpdto",
 _ROOT_IS_DBS = r"^\s*(<\?xml[^>]*\?>\s*)?<dbs(\s[^>]*)?/?>"
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give a document scan at least one task per core before parsing.
+
+    Parsing is CPU-bound; a small landed file may arrive as one or two
+    splits.  A large scan already has many splits and is left alone, so
+    bodies are shuffled only when the scan is narrower than the cluster.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def record_schema(fields: list[str], with_styurls: bool = False) -> T.StructType:
     cols = [T.StructField(f, T.StringType()) for f in fields]
     if with_styurls:
