@@ -36,3 +36,22 @@ def top_k_per_key(df: DataFrame, key: str, order: Sequence[Column], k: int,
         df = df.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= k).drop("__r")
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
+
+
+def top_rank_per_group(df: DataFrame, group: str, value: str, k: int, salt_by: str,
+                       rank_col: str = "rank", salts: int = 16) -> DataFrame:
+    """Rows whose competition rank by ``value`` (descending) within ``group``
+    is at most ``k``; ties share a rank.
+
+    A row's rank inside a salted sub-group can only be smaller than its rank
+    in the whole group, and every row that beats a top-k row is itself in
+    the top k of its sub-group.  So the first round keeps the sub-group top k
+    (spreading a large group over ``salts`` tasks) and the exact rank is
+    taken over the few survivors.
+    """
+    sub = Window.partitionBy(group, F.pmod(F.hash(salt_by), F.lit(salts))) \
+        .orderBy(F.col(value).desc())
+    survivors = df.withColumn("__r", F.rank().over(sub)).where(F.col("__r") <= k).drop("__r")
+    w = Window.partitionBy(group).orderBy(F.col(value).desc())
+    return survivors.withColumn(rank_col, F.rank().over(w).cast("int")) \
+        .where(F.col(rank_col) <= k)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.dates import compact_date
 from marquee.operators.contracts import TableContract
+from marquee.operators.pairs import top_rank_per_group
 from marquee.sources.feeds import bind, int_field, latest_copy_lines, split_records
 from marquee.sources.tables import read_table
 
@@ -225,8 +226,7 @@ def yearly_top(ranks: DataFrame, top: int = 20) -> DataFrame:
                         (F.lit(51) - F.col("rank_co")).alias("score"))
            .groupBy("year", "pblprfr_nm")
            .agg(F.sum("score").cast("bigint").alias("points"), F.count(F.lit(1)).alias("entries")))
-    w = Window.partitionBy("year").orderBy(F.col("points").desc())
-    return pts.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
+    return top_rank_per_group(pts, "year", "points", top, salt_by="pblprfr_nm")
 
 
 def rank_yearly_top(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.contracts import TableContract
+from marquee.operators.pairs import top_rank_per_group
 from marquee.sources.feeds import bind, int_field, latest_copy_lines, split_records
 from marquee.sources.tables import read_table
 
@@ -222,8 +223,7 @@ def weekly_top(trends: DataFrame, top: int = 10) -> DataFrame:
     week = F.format_string("%04d-W%02d", F.year(thursday), F.weekofyear(d))
     g = (trends.where(d.isNotNull()).select(week.alias("week"), "srchwrd_nm", "sccnt_sm_value")
          .groupBy("week", "srchwrd_nm").agg(F.sum("sccnt_sm_value").cast("bigint").alias("total")))
-    w = Window.partitionBy("week").orderBy(F.col("total").desc())
-    return g.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
+    return top_rank_per_group(g, "week", "total", top, salt_by="srchwrd_nm")
 
 
 def trend_weekly_top10(spark: SparkSession, data_dir: str) -> DataFrame:

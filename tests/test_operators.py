@@ -148,3 +148,19 @@ def test_contract_violations(spark):
     got = sorted((r.kind, r.column_name, r.key_text, r.n) for r in violations(df, c).collect())
     assert got == [("duplicate_key", None, "1", 2), ("null", "k", "", 1), ("null", "s", "2", 1),
                    ("too_long", "s", "1", 1)]
+
+
+def test_top_rank_per_group_matches_plain_rank(spark):
+    from marquee.operators.pairs import top_rank_per_group
+    rnd = random.Random(5)
+    rows = [(f"g{rnd.randint(0, 2)}", f"k{i}", rnd.randint(0, 15)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, k string, v int")
+    got = {(r.g, r.k): r["rank"] for r in top_rank_per_group(df, "g", "v", 5, "k", salts=7).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [r for r in rows if r[0] == g]
+        for r in vals:
+            rank = 1 + sum(1 for x in vals if x[2] > r[2])
+            if rank <= 5:
+                want[(g, r[1])] = rank
+    assert got == want
