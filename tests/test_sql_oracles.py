@@ -11,6 +11,17 @@ from marquee.plans import fetches, ranking, trends
 from marquee.plans.oracles import REPORT_SQL
 
 REPORTS = {
+    "rank_month_over_month": ranking.rank_month_over_month,
+    "rank_chart_runs": ranking.rank_chart_runs,
+    "rank_new_entries": ranking.rank_new_entries,
+    "rank_end_date_changes": ranking.rank_end_date_changes,
+    "rank_area_share": ranking.rank_area_share,
+    "rank_geo_grid": ranking.rank_geo_grid,
+    "trend_rolling_7d": trends.trend_rolling_7d,
+    "trend_streaks": trends.trend_streaks,
+    "trend_weekly_top10": trends.trend_weekly_top10,
+    "trend_rank_check": trends.trend_rank_check,
+    "trend_redeliveries": trends.trend_redeliveries,
     "booking_rank_load": ranking.booking_rank_load,
     "rank_ties": ranking.rank_ties,
     "rank_yearly_top": ranking.rank_yearly_top,
@@ -32,6 +43,8 @@ def canon(rows):
             return tuple(v)
         if isinstance(v, dt.datetime):
             return v.replace(tzinfo=None)
+        if hasattr(v, "as_tuple"):
+            return float(v)
         return v
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
 
