@@ -117,7 +117,7 @@ WHERE old_end IS NOT NULL AND old_end <> end_de""")
 RANK_AREA_SHARE_SQL = _with("r", BOOKING_RANK_ROWS_SQL, """
 SELECT p_ymd, area, count(*) AS entries,
        count(*) / sum(count(*)) OVER (PARTITION BY p_ymd) AS share
-FROM (SELECT p_ymd, regexp_replace(area_nm, '^\s+|\s+$', '', 'g') AS area FROM r)
+FROM (SELECT p_ymd, regexp_replace(area_nm, '^\\s+|\\s+$', '', 'g') AS area FROM r)
 GROUP BY 1, 2""")
 
 RANK_GEO_GRID_SQL = _with("r", BOOKING_RANK_ROWS_SQL, """
