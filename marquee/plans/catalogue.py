@@ -42,8 +42,16 @@ def performer_show_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performer_pairs_of(shows: DataFrame, k: int = 2) -> DataFrame:
-    """Unordered performer pairs sharing at least ``k`` current shows."""
-    pairs = co_occurrence_pairs(show_names(shows), group="mt20id", item="name")
+    """Unordered performer pairs sharing at least ``k`` current shows.
+
+    A performer in fewer than ``k`` shows cannot be in such a pair, so
+    those names are dropped before pairs are formed.
+    """
+    names = show_names(shows)
+    if k > 1:
+        busy = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+        names = names.join(busy.select("name"), "name", "left_semi")
+    pairs = co_occurrence_pairs(names, group="mt20id", item="name")
     return pairs.where(F.col("shared") >= k).select(
         F.col("item_a").alias("name_a"), F.col("item_b").alias("name_b"), "shared")
 
@@ -74,22 +82,22 @@ _HALL_SUFFIX = r" \([^()]*\)$"
 
 
 def venue_counts(shows: DataFrame) -> DataFrame:
-    """Shows, genres, running days and the usual name of each venue."""
+    """Shows, genres, running days and the usual name of each venue.
+
+    One aggregation per venue: the usual name is the most frequent hall-less
+    name (``mode``, ties to the smallest text), so the hot venue costs one
+    partial aggregate per task and no second pass over the shows.
+    """
     v = shows.where(F.col("mt10id").isNotNull())
     days = F.when(F.col("prfpdfrom").isNotNull() & F.col("prfpdto").isNotNull()
                   & (F.col("prfpdto") >= F.col("prfpdfrom")),
                   F.datediff("prfpdto", "prfpdfrom") + 1)
-    stats = v.groupBy("mt10id").agg(
+    return v.groupBy("mt10id").agg(
+        F.mode(F.regexp_replace("fcltynm", _HALL_SUFFIX, ""), deterministic=True)
+        .alias("venue_name"),
         F.count(F.lit(1)).alias("shows"),
         F.count_distinct("genrenm").alias("genres"),
         F.coalesce(F.sum(days), F.lit(0)).cast("bigint").alias("show_days"))
-    names = (v.where(F.col("fcltynm").isNotNull())
-             .select("mt10id", F.regexp_replace("fcltynm", _HALL_SUFFIX, "").alias("venue_name"))
-             .groupBy("mt10id", "venue_name").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("mt10id").agg(F.min_by("venue_name", F.struct(-F.col("n"), F.col("venue_name")))
-                                    .alias("venue_name")))
-    return stats.join(names, "mt10id", "left").select(
-        "mt10id", "venue_name", "shows", "genres", "show_days")
 
 
 def venue_show_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,3 +223,23 @@ def performer_counts(landed):
         for n in set(clean_split(text_of(db, "prfcast"))):
             cnt[n] += 1
     return dict(cnt)
+
+
+def performer_pairs(landed, k):
+    pc = collections.Counter()
+    for db, _ in landed.current().values():
+        for a, b in itertools.combinations(sorted(set(clean_split(text_of(db, "prfcast")))), 2):
+            pc[(a, b)] += 1
+    return {p: n for p, n in pc.items() if n >= k}
+
+
+def top_partners(landed, k=5):
+    both = collections.defaultdict(list)
+    for (a, b), n in performer_pairs(landed, 1).items():
+        both[a].append((b, n))
+        both[b].append((a, n))
+    out = {}
+    for name, partners in both.items():
+        for i, (p, n) in enumerate(sorted(partners, key=lambda x: (-x[1], x[0]))[:k]):
+            out[(name, p)] = (n, i + 1)
+    return out

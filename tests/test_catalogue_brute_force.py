@@ -56,3 +56,14 @@ def test_venue_prices_performers(spark, landed):
         pp.ticket_prices(l)
     got = {r.name: r.shows for r in catalogue.performer_show_counts(spark, path).collect()}
     assert got == pp.performer_counts(l)
+
+
+def test_performer_pairs_and_partners(spark, landed):
+    path, l = landed
+    for k in (1, 2):
+        got = {(r.name_a, r.name_b): r.shared
+               for r in catalogue.performer_pairs(spark, path, k).collect()}
+        assert got == pp.performer_pairs(l, k)
+    got = {(r.name, r.partner): (r.shared, r.position)
+           for r in catalogue.performer_top_partners(spark, path).collect()}
+    assert got == pp.top_partners(l)
