@@ -20,16 +20,23 @@ from pyspark.sql import functions as F
 from marquee.sinks.fs import new_version_name, read_markers, write_marker
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
-    """Stream the landed table ``name`` (one file or a folder of files)."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
+                files_per_batch: int | None = None) -> DataFrame:
+    """Stream the landed table ``name`` (one file or a folder of files).
+
+    New files in the folder are picked up by later runs; with
+    ``files_per_batch`` each micro-batch takes at most that many files.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if schema is None:
         schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     local = path[5:] if path.startswith("file:") else path
     if os.path.isfile(local):
-        return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-                .parquet(data_dir))
-    return spark.readStream.schema(schema).parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 class VersionedTable:

@@ -35,10 +35,15 @@ def latest_details_stream(docs: DataFrame) -> DataFrame:
         F.collect_set("fetch_id").alias("ids"))
 
 
-def detail_stream_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """An always-current show table kept from the detail-document stream."""
+def detail_stream_latest(spark: SparkSession, data_dir: str, root: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """An always-current show table kept from the detail-document stream.
+
+    Run again with the same ``root`` it resumes from its checkpoint and
+    takes only documents that landed since.
+    """
     root = root or scratch_path(spark, "detail_stream")
-    docs = read_stream(spark, data_dir, "detail_docs")
+    docs = read_stream(spark, data_dir, "detail_docs", files_per_batch=files_per_batch)
     bad = parse_details(docs).where(F.col("status") != "ok") \
         .select("fetch_id", "run_date", "mt20id", "fetched_at", "status")
     run_append_stream(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
@@ -76,13 +81,13 @@ def first_listing_stream(pages: DataFrame) -> DataFrame:
         F.min_by(F.struct("prfnm", "prfpdfrom", "genrenm"), order).alias("r"))
 
 
-def listing_new_shows_stream(spark: SparkSession, data_dir: str,
-                             root: str | None = None) -> DataFrame:
+def listing_new_shows_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Each show once, when first listed, from the listing-page stream."""
     root = root or scratch_path(spark, "listing_stream")
     table = VersionedTable(spark, f"{root}/shows", ["mt20id"])
-    run_update_stream(first_listing_stream(read_stream(spark, data_dir, "listing_pages")),
-                      table, f"{root}/_checkpoint")
+    pages = read_stream(spark, data_dir, "listing_pages", files_per_batch=files_per_batch)
+    run_update_stream(first_listing_stream(pages), table, f"{root}/_checkpoint")
     out = table.read()
     return out.select("mt20id", "first_run", "first_seen", "r.prfnm", "r.prfpdfrom", "r.genrenm")
 
@@ -148,11 +153,12 @@ def _replace_file_rows(cur: DataFrame, upd: DataFrame) -> DataFrame:
         .dropDuplicates(["file_name", "delivered_at"])
 
 
-def trend_stream_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def trend_stream_daily(spark: SparkSession, data_dir: str, root: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Daily keyword totals from the trend-line stream; later copies of a file
     replace earlier ones, copies later than 30 days are ignored."""
     root = root or scratch_path(spark, "trend_stream")
-    lines = read_stream(spark, data_dir, "trend_lines")
+    lines = read_stream(spark, data_dir, "trend_lines", files_per_batch=files_per_batch)
     copies = trend_copies_stream(lines)
     table = VersionedTable(spark, f"{root}/files", ["file_name"])
     run_update_stream(copies, table, f"{root}/_checkpoint", combine=_replace_file_rows)
