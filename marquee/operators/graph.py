@@ -73,15 +73,26 @@ def co_membership_pagerank(incidence: DataFrame, vertex: str, group: str,
     dangling = n0 * (1 - d) / (n - d * n0)
     base = (1 - d) / n + d * dangling / n
     iso = dangling / n0 if n0 else 0.0
-    ranks = verts.select(vertex, "w", "deg",
-                         F.when(F.col("w") == 0, F.lit(iso)).otherwise(F.lit(1.0 / n))
-                         .alias("r")).checkpoint()
+    parts = spark.sparkContext.defaultParallelism
+    # The incidence table is kept twice, hash-partitioned by vertex and by
+    # group, and the ranks by vertex, so each step shuffles only the two
+    # small aggregates.
+    # Mass never leaves a connected component, so starting every linked
+    # vertex at base / (1 - d) gives each component its final total mass;
+    # what is left to converge mixes inside components, which is fast.
+    start = base / (1 - d)
+    ranks = (verts.select(vertex, "w", "deg",
+                          F.when(F.col("w") == 0, F.lit(iso)).otherwise(F.lit(start))
+                          .alias("r"))
+             .repartition(parts, vertex).checkpoint())
     linked = inc.join(verts.where(F.col("w") > 0).select(vertex), vertex, "left_semi") \
-        .select(vertex, group).checkpoint()
-    for i in range(1, max_iter + 1):
+        .select(vertex, group)
+    by_vertex = linked.repartition(parts, vertex).checkpoint()
+    by_group = linked.repartition(parts, group).checkpoint()
+    for _ in range(max_iter):
         x = ranks.where(F.col("w") > 0).select(vertex, (F.col("r") / F.col("w")).alias("x"))
-        s = linked.join(x, vertex).groupBy(group).agg(F.sum("x").alias("s"))
-        y = linked.join(s, group).groupBy(vertex).agg(F.sum("s").alias("ys"))
+        s = by_vertex.join(x, vertex).groupBy(group).agg(F.sum("x").alias("s"))
+        y = by_group.join(s, group).groupBy(vertex).agg(F.sum("s").alias("ys"))
         new = ranks.join(y, vertex, "left").select(
             vertex, "w", "deg",
             F.when(F.col("w") == 0, F.col("r")).otherwise(
