@@ -44,7 +44,7 @@ def blank_to_null(c: Column) -> Column:
 
 
 def split_cast(cast: Column) -> Column:
-    """Split a cast list with the original loader's rule.
+    """Split a cast list with the compact rule (names as stored by the serving tables).
 
     Every U+0020 space and every ``등`` is deleted, trailing commas are
     dropped, and the rest is split on commas.  When nothing is left before

@@ -240,7 +240,7 @@ def cast_tokens(parsed: DataFrame, clean: bool) -> DataFrame:
 
 
 def cast_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast lists of all good documents split with the original loader's rule."""
+    """Cast lists of all good documents split with the compact rule."""
     return cast_tokens(detail_parse(spark, data_dir), clean=False)
 
 
@@ -250,7 +250,7 @@ def cast_split_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_bridge(shows: DataFrame) -> DataFrame:
-    """Performer-to-show bridge with the original loader's split rule.
+    """Performer-to-show bridge with the compact split rule.
 
     One ``(name, mt20id)`` row per token; repeated names and empty names
     are kept, a null cast gives no rows.
@@ -274,7 +274,7 @@ def window_cast_bridge(docs: DataFrame, as_of: dt.date, months: int = 3) -> Data
 
     Detail documents are parsed, each show's latest good document is kept,
     shows overlapping ``[as_of, as_of + months]`` are selected and their
-    cast lists split with the original loader's rule.
+    cast lists split with the compact rule.
     """
     from marquee.functions.dates import forward_window
     shows = current_shows(parse_details(docs))

@@ -2,7 +2,7 @@
 
 Two written names are taken to be one person when their compact forms are
 equal: Unicode NFKC, lower case, all white space removed.  This joins
-``Ann Lee``, ``AnnLee`` (as the original loader writes it) and ``ANN LEE``.
+``Ann Lee``, ``AnnLee`` (as the compact split rule writes it) and ``ANN LEE``.
 Names are grouped by that key -- a grouped aggregation, never a comparison
 of name pairs -- and each group's most frequent written form (ties: the
 smallest) is its canonical name.

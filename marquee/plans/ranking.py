@@ -42,7 +42,7 @@ BOOKING_RANK = TableContract(
     "booking_rank", RANK_SCHEMA, ("list_code", "p_ymd", "rank_co", "pblprfr_nm"),
     required=tuple(RANK_COLUMNS), max_length=255)
 
-# The key the original ranking table declared, which tied ranks violate.
+# The key the ranking table was first declared with, which tied ranks violate.
 BOOKING_RANK_DECLARED = TableContract(
     "booking_rank", RANK_SCHEMA, ("p_ymd", "rank_co"),
     required=tuple(f.name for f in RANK_FIELDS.fields) + ("p_ymd",), max_length=255)

@@ -9,7 +9,7 @@ from marquee.functions.text import normal_title_text, split_cast, split_cast_cle
 
 
 def java_split_model(s):
-    """Model of the original loader: delete spaces and 등, Java String.split(",")."""
+    """Model of the compact rule: delete spaces and 등, then split dropping trailing empty tokens."""
     if s is None:
         return None
     c = s.replace(" ", "").replace("등", "")
