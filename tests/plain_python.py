@@ -243,3 +243,142 @@ def top_partners(landed, k=5):
         for i, (p, n) in enumerate(sorted(partners, key=lambda x: (-x[1], x[0]))[:k]):
             out[(name, p)] = (n, i + 1)
     return out
+
+
+def runtime_minutes(s):
+    if s is None:
+        return None
+    s2 = re.sub(r"\([^)]*\)", "", s)
+    h = re.search(r"(\d+)\s*시간", s2)
+    m = re.search(r"(\d+)\s*분", s2)
+    if not h and not m:
+        return None
+    return (int(h.group(1)) if h else 0) * 60 + (int(m.group(1)) if m else 0)
+
+
+def age_months(s):
+    if s is None:
+        return None
+    t = re.sub(r"\s", "", s)
+    if "전체" in t:
+        return 0
+    m = re.search(r"(\d+)개월", t)
+    if m:
+        return int(m.group(1))
+    m = re.search(r"(\d+)세", t)
+    if m:
+        return 12 * int(m.group(1))
+    return 84 if "초등학생" in t else None
+
+
+def normal_title(t):
+    import unicodedata
+    return re.sub(r"\s|[" + re.escape(".,'\"-()[]&·:!") + "]", "",
+                  unicodedata.normalize("NFKC", t).lower())
+
+
+def prices(g):
+    out = []
+    if g is None:
+        return out
+    for part in re.split(r", (?=\D)", g):
+        if part.strip(WS_CHARS) == "무료":
+            out.append(0)
+            continue
+        m = re.match(r"(?s)^(?:(.*)\s)?(\S*원)(?:\s.*)?$", part)
+        if m:
+            d = re.sub(r"[^0-9]", "", m.group(2))
+            if d:
+                out.append(int(d))
+    return out
+
+
+def venue_daily(landed):
+    out = collections.Counter()
+    lo, hi = dt.date(2022, 1, 1), dt.date(2026, 12, 31)
+    for db, _ in landed.current().values():
+        v, a, b = text_of(db, "mt10id"), dotted(text_of(db, "prfpdfrom")), dotted(text_of(db, "prfpdto"))
+        if v is None or a is None or b is None or b < a:
+            continue
+        d = max(a, lo)
+        while d <= min(b, hi):
+            out[(v, d)] += 1
+            d += dt.timedelta(days=1)
+    return dict(out)
+
+
+def monthly_active(landed):
+    names_by, shows_by = collections.defaultdict(set), collections.defaultdict(set)
+    for m, (db, _) in landed.current().items():
+        a, b = dotted(text_of(db, "prfpdfrom")), dotted(text_of(db, "prfpdto"))
+        names = set(clean_split(text_of(db, "prfcast")))
+        if a is None or b is None or b < a or not names:
+            continue
+        y, mo = a.year, a.month
+        while (y, mo) <= (b.year, b.month):
+            if (2022, 9) <= (y, mo) <= (2026, 12):
+                k = f"{y:04d}{mo:02d}"
+                names_by[k] |= names
+                shows_by[k].add(m)
+            mo += 1
+            if mo == 13:
+                y, mo = y + 1, 1
+    return {k: (len(names_by[k]), len(shows_by[k])) for k in names_by}
+
+
+def duplicate_titles(landed):
+    groups = collections.defaultdict(list)
+    for m, (db, _) in landed.current().items():
+        if text_of(db, "prfnm") is not None:
+            groups[normal_title(text_of(db, "prfnm"))].append((m, text_of(db, "mt10id")))
+    return {k: (tuple(sorted(x[0] for x in v)), len({x[1] for x in v if x[1]}))
+            for k, v in groups.items() if len(v) >= 2}
+
+
+def near_duplicates(landed, threshold=0.8):
+    by_venue = collections.defaultdict(list)
+    for m, (db, _) in landed.current().items():
+        if text_of(db, "mt10id") and text_of(db, "prfnm") is not None:
+            t = normal_title(text_of(db, "prfnm"))
+            grams = {t[i:i + 2] for i in range(len(t) - 1)} if len(t) > 1 else {t}
+            by_venue[text_of(db, "mt10id")].append((m, grams))
+    out = {}
+    for xs in by_venue.values():
+        for (a, ga), (b, gb) in itertools.combinations(sorted(xs), 2):
+            if ga == {""} or gb == {""}:
+                continue
+            j = len(ga & gb) / len(ga | gb)
+            if j >= threshold - 1e-12:
+                out[(a, b)] = round(j, 9)
+    return out
+
+
+def producers(landed):
+    acc = collections.defaultdict(lambda: [0, set(), set(), 0, None])
+    for db, _ in landed.current().values():
+        e = text_of(db, "entrpsnm")
+        if e is None:
+            continue
+        x = acc[e]
+        x[0] += 1
+        if text_of(db, "mt10id"):
+            x[1].add(text_of(db, "mt10id"))
+        if text_of(db, "genrenm"):
+            x[2].add(text_of(db, "genrenm"))
+        pr = prices(text_of(db, "pcseguidance"))
+        if 0 in pr:
+            x[3] += 1
+        if pr:
+            x[4] = max(pr) if x[4] is None else max(x[4], max(pr))
+    return {k: (v[0], len(v[1]), len(v[2]), v[3], v[4]) for k, v in acc.items()}
+
+
+def price_range(landed):
+    acc = collections.defaultdict(list)
+    for db, _ in landed.current().values():
+        g, a = text_of(db, "genrenm"), dotted(text_of(db, "prfpdfrom"))
+        p = prices(text_of(db, "pcseguidance"))
+        if g is not None and a is not None and p:
+            acc[(g, a.strftime("%Y%m"))].append(p)
+    return {k: (len(v), min(min(x) for x in v), max(max(x) for x in v),
+                round(sum(max(x) for x in v) / len(v), 6)) for k, v in acc.items()}

@@ -67,3 +67,44 @@ def test_performer_pairs_and_partners(spark, landed):
     got = {(r.name, r.partner): (r.shared, r.position)
            for r in catalogue.performer_top_partners(spark, path).collect()}
     assert got == pp.top_partners(l)
+
+
+def test_text_parsers_on_current_shows(spark, landed):
+    path, l = landed
+    cur = l.current()
+    got = {r.mt20id: (r.prfruntime, r.minutes)
+           for r in catalogue.show_runtime_minutes(spark, path).collect()}
+    assert got == {m: (pp.text_of(db, "prfruntime"), pp.runtime_minutes(pp.text_of(db, "prfruntime")))
+                   for m, (db, _) in cur.items()}
+    got = {r.mt20id: (r.prfage, r.min_age_months) for r in catalogue.age_limits(spark, path).collect()}
+    assert got == {m: (pp.text_of(db, "prfage"), pp.age_months(pp.text_of(db, "prfage")))
+                   for m, (db, _) in cur.items()}
+
+
+def test_calendar_reports(spark, landed):
+    path, l = landed
+    got = {(r.mt10id, r.day): r.running for r in catalogue.venue_daily_running(spark, path).collect()}
+    assert got == pp.venue_daily(l)
+    got = {r.month: (r.performers, r.shows)
+           for r in catalogue.performer_monthly_active(spark, path).collect()}
+    assert got == pp.monthly_active(l)
+
+
+def test_title_reports(spark, landed):
+    path, l = landed
+    got = {r.norm_title: (tuple(r.ids), r.venues)
+           for r in catalogue.duplicate_titles(spark, path).collect()}
+    assert got == pp.duplicate_titles(l)
+    got = {(r.mt20id_a, r.mt20id_b): round(r.similarity, 9)
+           for r in catalogue.title_near_duplicates(spark, path).collect()}
+    assert got == pp.near_duplicates(l)
+
+
+def test_price_reports(spark, landed):
+    path, l = landed
+    got = {r.entrpsnm: (r.shows, r.venues, r.genres, r.free_shows, r.max_price)
+           for r in catalogue.producer_summary(spark, path).collect()}
+    assert got == pp.producers(l)
+    got = {(r.genrenm, r.month): (r.shows, r.min_price, r.max_price, round(r.avg_top, 6))
+           for r in catalogue.show_price_range(spark, path).collect()}
+    assert got == pp.price_range(l)
