@@ -382,3 +382,69 @@ def price_range(landed):
             acc[(g, a.strftime("%Y%m"))].append(p)
     return {k: (len(v), min(min(x) for x in v), max(max(x) for x in v),
                 round(sum(max(x) for x in v) / len(v), 6)) for k, v in acc.items()}
+
+
+def latest_good(landed, keep=lambda r: True, key=lambda db, r: text_of(db, "mt20id")):
+    best = {}
+    for (s, db), r in landed.doc_status.values():
+        if s != "ok" or not keep(r):
+            continue
+        k = key(db, r)
+        if k not in best or (r.fetched_at, r.fetch_id) > best[k][0]:
+            best[k] = ((r.fetched_at, r.fetch_id), db, r)
+    return best
+
+
+DETAIL_LOAD_FIELDS = ["mt10id", "prfnm", "fcltynm", "prfcast", "prfcrew", "prfruntime", "prfage",
+                      "entrpsnm", "pcseguidance", "genrenm"]
+
+
+def show_detail_load(landed, run):
+    recs = landed.records()
+    listed = set(recs[recs.run_date == run].mt20id)
+    best = latest_good(landed, keep=lambda r: r.run_date == run)
+    return {m: tuple(text_of(db, f) for f in DETAIL_LOAD_FIELDS)
+            for m, (_, db, _) in best.items() if m in listed}
+
+
+def changes_per_run(landed):
+    per = latest_good(landed, key=lambda db, r: (text_of(db, "mt20id"), r.run_date))
+    by_show = collections.defaultdict(list)
+    for (m, run), (_, db, _) in per.items():
+        by_show[m].append((run, db))
+    out = collections.Counter()
+    for xs in by_show.values():
+        xs.sort(key=lambda x: x[0])
+        for (_, d0), (r1, d1) in zip(xs, xs[1:]):
+            for f, a, b in zip(TRACKED, tracked(d0), tracked(d1)):
+                if a != b:
+                    out[(r1, f)] += 1
+    return dict(out)
+
+
+def as_of(landed, moment):
+    best = latest_good(landed, keep=lambda r: r.fetched_at <= moment)
+    return {m: (text_of(db, "mt10id"), text_of(db, "prfnm"), dotted(text_of(db, "prfpdfrom")),
+                dotted(text_of(db, "prfpdto")), text_of(db, "prfcast"),
+                text_of(db, "pcseguidance"), text_of(db, "prfstate"), r.fetched_at)
+            for m, (_, db, r) in best.items()}
+
+
+def forward_window(landed, day, horizon):
+    latest = {}
+    for r in landed.pages.itertuples():
+        if landed.page_status[r.page_id] is not None:
+            continue
+        for i, db in enumerate(parse_dbs(r.body).findall("db")):
+            m = text_of(db, "mt20id")
+            if m is None:
+                continue
+            k = (r.fetched_at, r.page_id, -i)
+            if m not in latest or k > latest[m][0]:
+                latest[m] = (k, db)
+    out = {}
+    for m, (_, db) in latest.items():
+        a, b = dotted(text_of(db, "prfpdfrom")), dotted(text_of(db, "prfpdto"))
+        if a is not None and b is not None and a <= horizon and b >= day:
+            out[m] = (text_of(db, "prfnm"), a, b, text_of(db, "fcltynm"), text_of(db, "genrenm"))
+    return out

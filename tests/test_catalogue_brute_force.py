@@ -108,3 +108,22 @@ def test_price_reports(spark, landed):
     got = {(r.genrenm, r.month): (r.shows, r.min_price, r.max_price, round(r.avg_top, 6))
            for r in catalogue.show_price_range(spark, path).collect()}
     assert got == pp.price_range(l)
+
+
+def test_run_and_moment_views(spark, landed):
+    import datetime as dt
+    from marquee.functions.dates import horizon
+    from marquee.plans import catalogue_job
+    path, l = landed
+    run = max(l.pages.run_date)
+    got = {r.mt20id: tuple(r)[1:] for r in catalogue_job.show_detail_load(spark, path, run).collect()}
+    assert got == pp.show_detail_load(l, run)
+    got = {(r.run_date, r.field): r.shows
+           for r in details.detail_changes_per_run(spark, path).collect()}
+    assert got == pp.changes_per_run(l)
+    moment = dt.datetime(2024, 1, 1)
+    got = {r.mt20id: tuple(r)[1:] for r in details.show_detail_as_of(spark, path, moment).collect()}
+    assert got == pp.as_of(l, moment)
+    day = dt.date(2024, 6, 1)
+    got = {r.mt20id: tuple(r)[1:] for r in listing.forward_window_shows(spark, path, day).collect()}
+    assert got == pp.forward_window(l, day, horizon(day))
