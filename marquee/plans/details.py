@@ -87,6 +87,27 @@ def detail_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_details(read_table(spark, data_dir, "detail_docs"))
 
 
+def land_parsed_details(spark: SparkSession, docs: DataFrame, path: str,
+                        runs: list[str] | None = None) -> DataFrame:
+    """Parse detail documents once and keep the result as Parquet by run.
+
+    Each run is a ``run_date`` partition; landing a run again replaces only
+    that partition (dynamic partition overwrite), so new runs are parsed
+    incrementally.  Reports then take the landed table (``spark.read``)
+    instead of parsing bodies again.  Returns the landed table.
+    """
+    if runs is not None:
+        docs = docs.where(F.col("run_date").isin(list(runs)))
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (parse_details(docs).repartition("run_date").write.mode("overwrite")
+         .partitionBy("run_date").parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    return spark.read.parquet(path).select(*PARSED_COLUMNS)
+
+
 def good_details(parsed: DataFrame) -> DataFrame:
     """The ``ok`` rows of ``parse_details``."""
     return parsed.where(F.col("status") == "ok")

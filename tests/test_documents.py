@@ -140,3 +140,18 @@ def test_period_scan_prunes_files(spark, tmp_dir):
     df = csv_period_scan(spark, f"{tmp_dir}/p", "202301", "202302")
     assert sorted({r.p_ymd for r in df.collect()}) == ["202301", "202302"]
     assert df.count() == 6
+
+
+def test_land_parsed_details_by_run(spark, tmp_dir):
+    from marquee.plans.details import land_parsed_details
+    docs = docs_df(spark)
+    later = spark.createDataFrame(
+        [(20, "20230116", "PF9", T0, 200, "<dbs><db><mt20id>PF9</mt20id></db></dbs>")],
+        docs.schema)
+    path = f"{tmp_dir}/parsed"
+    land_parsed_details(spark, docs, path)
+    out = land_parsed_details(spark, docs.unionByName(later), path, runs=["20230116"])
+    assert out.count() == len(DOCS) + 1
+    again = land_parsed_details(spark, docs.unionByName(later), path, runs=["20230116"])
+    assert again.count() == len(DOCS) + 1
+    assert {r.status for r in again.where("run_date = '20230116'").collect()} == {"ok"}
