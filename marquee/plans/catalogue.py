@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.parse import min_age_months, price_parts, runtime_minutes
-from marquee.functions.text import WS, normalise_title, split_cast_clean
+from marquee.functions.text import normalise_title, split_cast_clean
 from marquee.operators.intervals import explode_days, explode_months, overlapping_pairs
 from marquee.operators.pairs import co_occurrence_pairs, top_k_per_key
 from marquee.operators.similarity import similar_pairs

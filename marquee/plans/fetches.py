@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.latest import latest_by_key
 from marquee.plans.details import parse_details
 from marquee.plans.listing import parse_pages, records_of
 from marquee.sources.tables import read_table

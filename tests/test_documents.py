@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators.project import MissingField, conform
 from marquee.plans.details import current_shows, parse_details
