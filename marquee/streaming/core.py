@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sinks.fs import new_version_name, read_markers, write_marker
+from marquee.sinks.fs import new_version_name, path_exists, read_markers, write_marker
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
@@ -40,43 +40,69 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
 
 
 class VersionedTable:
-    """A keyed Parquet table updated by whole-version swaps.
+    """A keyed Parquet table kept as hash buckets, updated copy-on-write.
 
-    ``merge`` replaces the rows of the keys present in ``updates`` (or lets a
-    caller-supplied function combine old and new rows) and commits a new
-    version under a marker naming the batch id.
+    Rows live in ``buckets`` buckets by a hash of the key.  A merge reads
+    and rewrites only the buckets its updates touch, then commits a marker
+    that maps every bucket to its current folder and records the batch id;
+    readers follow the newest marker, so they see the old or the new table,
+    never a mix.  A replayed batch (id not above the last one) is skipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 16):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
+        self.buckets = buckets
 
     def _markers(self):
         return [json.loads(t) for _, t in read_markers(self.spark, f"{self.root}/_versions")]
 
-    def last_batch(self) -> int:
+    def _current(self) -> dict:
         m = self._markers()
-        return m[-1]["batch"] if m else -1
+        return m[-1] if m else {"batch": -1, "buckets": {}}
+
+    def last_batch(self) -> int:
+        return self._current()["batch"]
 
     def read(self) -> DataFrame | None:
-        m = self._markers()
-        return self.spark.read.parquet(m[-1]["path"]) if m else None
+        paths = list(self._current()["buckets"].values())
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _bucket(self):
+        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
     def merge(self, updates: DataFrame, batch_id: int, combine=None) -> None:
-        if batch_id <= self.last_batch():
+        state = self._current()
+        if batch_id <= state["batch"]:
             return
-        cur = self.read()
-        if cur is None:
-            result = updates
-        elif combine is not None:
-            result = combine(cur, updates)
-        else:
-            result = cur.join(updates.select(*self.keys), self.keys, "left_anti") \
-                .unionByName(updates)
+        mapping = dict(state["buckets"])
+        upd = updates.withColumn("__bucket", self._bucket())
+        touched = sorted(r[0] for r in upd.select("__bucket").distinct().collect())
         name = new_version_name()
-        path = f"{self.root}/v-{name}"
-        result.write.mode("errorifexists").parquet(path)
+        if touched:
+            old = [mapping[str(b)] for b in touched if str(b) in mapping]
+            upd = upd.drop("__bucket")
+            if old:
+                cur = self.spark.read.parquet(*old)
+                if combine is not None:
+                    result = combine(cur, upd)
+                else:
+                    result = cur.join(upd.select(*self.keys), self.keys, "left_anti") \
+                        .unionByName(upd)
+            else:
+                # Updates may hold several rows of one key (e.g. two copies
+                # of a file in one batch); the combine rule settles them.
+                result = combine(upd.limit(0), upd) if combine is not None else upd
+            path = f"{self.root}/v-{name}"
+            (result.withColumn("__bucket", self._bucket()).repartition("__bucket")
+             .write.mode("errorifexists").partitionBy("__bucket").parquet(path))
+            for b in touched:
+                folder = f"{path}/__bucket={b}"
+                if path_exists(self.spark, folder):
+                    mapping[str(b)] = folder
+                else:
+                    mapping.pop(str(b), None)
         write_marker(self.spark, f"{self.root}/_versions", name,
-                     json.dumps({"batch": batch_id, "path": path}))
+                     json.dumps({"batch": batch_id, "buckets": mapping}))
 
 
 def run_update_stream(agg: DataFrame, table: VersionedTable, checkpoint: str,
