@@ -141,6 +141,31 @@ def merge_details(current: DataFrame, good: DataFrame) -> DataFrame:
                          first_seen=("first_seen", "first_seen"))
 
 
+def merge_runs(spark: SparkSession, parsed: DataFrame, root: str,
+               runs: list[str] | None = None) -> DataFrame:
+    """Merge runs' good documents into a stored current-show table, run by run.
+
+    The table is kept as hash buckets of show ids (copy-on-write); a merge
+    rewrites only the buckets its shows fall in.  Newer documents replace
+    older ones by (fetched_at, fetch_id), new shows are inserted, shows
+    absent from a run keep their row, and merging a run again changes
+    nothing.  ``runs`` defaults to every run, in run order (a calendar-
+    bounded list).  Returns the stored table.
+    """
+    from marquee.streaming.core import VersionedTable
+    table = VersionedTable(spark, root, ["mt20id"])
+    good = good_details(parsed)
+    if runs is None:
+        runs = sorted(r[0] for r in good.select("run_date").distinct().collect())
+
+    for run in runs:
+        batch = _upsert_rows(good.where(F.col("run_date") == run))
+        table.merge(batch, combine=lambda cur, upd: upsert_latest(
+            cur, upd, ["mt20id"], DOC_ORDER, first_seen=("first_seen", "first_seen")))
+    out = table.read()
+    return out if out is not None else empty_current_table(spark)
+
+
 def current_shows(parsed: DataFrame) -> DataFrame:
     """The current show table: one row per show from its latest good document."""
     good = good_details(parsed)

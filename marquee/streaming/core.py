@@ -70,9 +70,13 @@ class VersionedTable:
     def _bucket(self):
         return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
-    def merge(self, updates: DataFrame, batch_id: int, combine=None) -> None:
+    def merge(self, updates: DataFrame, batch_id: int | None = None, combine=None) -> None:
+        """Merge ``updates``; a ``batch_id`` not above the last one is skipped,
+        ``None`` always applies (for idempotent ``combine`` rules)."""
         state = self._current()
-        if batch_id <= state["batch"]:
+        if batch_id is None:
+            batch_id = state["batch"] + 1
+        elif batch_id <= state["batch"]:
             return
         mapping = dict(state["buckets"])
         upd = updates.withColumn("__bucket", self._bucket())

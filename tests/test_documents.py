@@ -154,3 +154,21 @@ def test_land_parsed_details_by_run(spark, tmp_dir):
     again = land_parsed_details(spark, docs.unionByName(later), path, runs=["20230116"])
     assert again.count() == len(DOCS) + 1
     assert {r.status for r in again.where("run_date = '20230116'").collect()} == {"ok"}
+
+
+def test_merge_runs_equals_one_pass_and_rerun_changes_nothing(spark, tmp_dir):
+    from marquee.plans.details import CURRENT_COLUMNS, merge_runs
+    rows = DOCS + [(10, "PF1", 200, "<dbs><db><mt20id>PF1</mt20id><prfnm>New</prfnm></db></dbs>")]
+    docs = spark.createDataFrame(
+        [(fid, "20230101" if fid < 10 else "20230116", mid, T0 + dt.timedelta(minutes=fid), st,
+          body) for fid, mid, st, body in rows],
+        "fetch_id bigint, run_date string, mt20id string, fetched_at timestamp_ntz, "
+        "http_status int, body string")
+    parsed = parse_details(docs)
+    root = f"{tmp_dir}/current"
+    merged = merge_runs(spark, parsed, root)
+    want = sorted(tuple(r) for r in current_shows(parsed).collect())
+    assert sorted(tuple(r) for r in merged.select(*CURRENT_COLUMNS).collect()) == want
+    again = merge_runs(spark, parsed, root, runs=["20230101"])
+    assert sorted(tuple(r) for r in again.select(*CURRENT_COLUMNS).collect()) == want
+    assert {r.mt20id: r.prfnm for r in again.collect()}["PF1"] == "New"
