@@ -37,7 +37,7 @@ CURRENT_COLUMNS = ["mt20id", "mt10id", "prfnm", "prfpdfrom", "prfpdto", "fcltynm
                    "first_seen"]
 
 
-def parse_details(docs: DataFrame) -> DataFrame:
+def parse_details(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per landed detail response (``detail_parse``).
 
     ``status`` is ``ok`` for a parsed detail -- HTTP 200, a well-formed
@@ -46,12 +46,14 @@ def parse_details(docs: DataFrame) -> DataFrame:
     ``malformed``, ``empty`` (no record), ``no_id`` (record without id) or
     ``many`` (more than one record).  Field values of ``ok`` rows are
     decoded, trimmed text, blanks as null; other rows carry no fields.
+    ``keep`` names input columns to carry along at the end.
     """
     parsed = parse_envelope(F.col("body"), DETAIL_FIELDS, with_styurls=True)
     # The parse runs inside a one-row generator: filters on its result stay
     # above it, so each body is parsed exactly once.
+    extra = [c for c in keep if c != "http_status"]
     x = spread_for_parsing(docs).select(
-        "fetch_id", "run_date", "mt20id", "fetched_at", "http_status",
+        "fetch_id", "run_date", "mt20id", "fetched_at", "http_status", *extra,
         "body", F.inline(F.array(F.struct(parsed.alias("x")))))
     recs = F.coalesce(F.col("x.db"), F.array())
     rec = F.col("x.db")[0]
@@ -62,7 +64,7 @@ def parse_details(docs: DataFrame) -> DataFrame:
          .when(F.size(recs) > 1, F.lit("many"))
          .when(doc_id.isNull(), F.lit("no_id")),
         F.lit("ok"))
-    y = x.select("fetch_id", "run_date", "mt20id", "fetched_at",
+    y = x.select("fetch_id", "run_date", "mt20id", "fetched_at", *keep,
                  status.alias("status"), rec.alias("r"))
     ok = F.col("status") == "ok"
 
@@ -79,6 +81,7 @@ def parse_details(docs: DataFrame) -> DataFrame:
         *[field(c).alias(c) for c in PARSED_TEXT[2:]],
         F.when(ok, F.size(F.coalesce(F.col("r.styurls.styurl"), F.array())))
          .cast("int").alias("nstyurl"),
+        *keep,
     )
 
 

@@ -27,22 +27,21 @@ def fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_queue(docs: DataFrame) -> DataFrame:
-    """(run, id) pairs whose every detail request in that run failed."""
-    p = parse_details(docs).select("run_date", "mt20id", "fetch_id", "fetched_at", "status")
+    """(run, id) pairs whose every detail request in that run failed.
+
+    One aggregation per pair: the latest request's status rides along in
+    the ``max_by`` value, so no join back to the documents is needed.
+    """
+    p = parse_details(docs, keep=("http_status",)).select(
+        "run_date", "mt20id", "fetch_id", "fetched_at", "http_status", "status")
     g = p.groupBy("run_date", "mt20id").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max((F.col("status") == "ok")).alias("any_ok"),
-        F.max_by(F.struct("fetched_at", "fetch_id"), F.struct("fetched_at", "fetch_id"))
+        F.max(F.col("status") == "ok").alias("any_ok"),
+        F.max_by(F.struct("fetched_at", "http_status"), F.struct("fetched_at", "fetch_id"))
         .alias("last"))
-    last = F.col("last")
-    j = g.where(~F.col("any_ok"))
-    status = docs.select("fetch_id", "http_status")
-    return (j.select("run_date", "mt20id", "attempts",
-                     last["fetched_at"].alias("last_fetched_at"),
-                     last["fetch_id"].alias("fetch_id"))
-            .join(status, "fetch_id")
-            .select("run_date", "mt20id", "attempts",
-                    F.col("http_status").alias("last_status"), "last_fetched_at"))
+    return g.where(~F.col("any_ok")).select(
+        "run_date", "mt20id", "attempts", F.col("last.http_status").alias("last_status"),
+        F.col("last.fetched_at").alias("last_fetched_at"))
 
 
 def detail_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

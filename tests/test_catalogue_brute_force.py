@@ -127,3 +127,30 @@ def test_run_and_moment_views(spark, landed):
     day = dt.date(2024, 6, 1)
     got = {r.mt20id: tuple(r)[1:] for r in listing.forward_window_shows(spark, path, day).collect()}
     assert got == pp.forward_window(l, day, horizon(day))
+
+
+def test_retry_queue_and_reconcile(spark, landed):
+    path, l = landed
+    pairs = collections.defaultdict(list)
+    for (s, db), r in l.doc_status.values():
+        pairs[(r.run_date, r.mt20id)].append((r.fetched_at, r.fetch_id, s, r.http_status))
+    want = {}
+    for key, v in pairs.items():
+        if not any(x[2] == "ok" for x in v):
+            last = max(v)
+            want[key] = (len(v), last[3], last[0])
+    got = {(r.run_date, r.mt20id): (r.attempts, r.last_status, r.last_fetched_at)
+           for r in fetches.detail_retry_queue(spark, path).collect()}
+    assert got == want
+    recs = l.records()
+    want = {}
+    for run in sorted(set(l.pages.run_date)):
+        listed_rows = recs[recs.run_date == run] if len(recs) else recs
+        listed = set(listed_rows.mt20id) if len(listed_rows) else set()
+        good = {pp.text_of(db, "mt20id") for (s, db), r in l.doc_status.values()
+                if s == "ok" and r.run_date == run}
+        want[run] = (len(listed), len(good), len(listed & good), len(listed - good),
+                     len(good - listed), len(listed_rows) - len(listed))
+    got = {r.run_date: tuple(r)[1:] for r in fetches.listing_detail_reconcile(spark, path).collect()}
+    assert {k: v for k, v in got.items()} == {k: v for k, v in want.items() if k in got}
+    assert set(got) >= {k for k, v in want.items() if v[0] or v[1]}
