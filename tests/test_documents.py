@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.project import MissingField, conform
 from marquee.plans.details import current_shows, parse_details
@@ -172,3 +173,24 @@ def test_merge_runs_equals_one_pass_and_rerun_changes_nothing(spark, tmp_dir):
     again = merge_runs(spark, parsed, root, runs=["20230101"])
     assert sorted(tuple(r) for r in again.select(*CURRENT_COLUMNS).collect()) == want
     assert {r.mt20id: r.prfnm for r in again.collect()}["PF1"] == "New"
+
+
+def test_publish_refuses_while_details_are_missing(spark, data_root):
+    import os
+    from marquee.plans.catalogue_job import (MissingDetails, listed_ids, publish_catalogue,
+                                             run_details)
+    from marquee.sources.tables import read_table
+    sf = os.path.join(data_root, "sf0.001")
+    pages, docs = read_table(spark, sf, "listing_pages"), read_table(spark, sf, "detail_docs")
+    have = run_details(pages, docs).select("run_date", "mt20id").withColumn("ok", F.lit(1))
+    per_run = (listed_ids(pages).join(have, ["run_date", "mt20id"], "left")
+               .groupBy("run_date").agg(F.count(F.lit(1)).alias("listed"), F.count("ok").alias("ok")))
+    gaps = {r.run_date: r.listed - r.ok for r in per_run.collect()}
+    lacking = [r for r, n in gaps.items() if n]
+    complete = [r for r, n in gaps.items() if not n]
+    if lacking:
+        with pytest.raises(MissingDetails):
+            publish_catalogue(spark, sf, lacking[0], detail_table="d_refuse", cast_table="c_refuse")
+    if complete:
+        out = publish_catalogue(spark, sf, complete[0], detail_table="d_ok", cast_table="c_ok")
+        assert spark.table(out["detail_table"]).count() > 0
