@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_to_null
 from marquee.operators.latest import latest_by_key
+from marquee.session import shared_dir
 from marquee.sources.tables import read_table
 from marquee.sources.xml import fetch_status, parse_envelope
 
@@ -65,8 +66,10 @@ def genre_pipeline(features: int = 1 << 14) -> Pipeline:
 
 def genre_predictions(shows: DataFrame) -> DataFrame:
     """Fit on the training shows; predict the held-out shows."""
-    data = held_out(shows).cache()
-    model = genre_pipeline().fit(data.where(~F.col("held_out")))
+    data = held_out(shows)
+    train = data.where(~F.col("held_out")).cache()
+    model = genre_pipeline().fit(train)
+    train.unpersist()
     labels = model.stages[-2].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     pred = to_name.transform(model.transform(data.where(F.col("held_out"))))
@@ -124,8 +127,9 @@ def forecast_presence(features: DataFrame, holdout_months: int = 6) -> DataFrame
     cut = last - holdout_months
     cols = ["rank_co", "months_so_far", "best_so_far", "gap", "log_volume"]
     vec = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
-    train = vec.transform(features.where((F.col("mi") <= cut - 1)))
+    train = vec.transform(features.where((F.col("mi") <= cut - 1))).cache()
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    train.unpersist()
     scored = model.transform(vec.transform(features.where(F.col("mi") > cut - 1)))
     from pyspark.ml.functions import vector_to_array
     return scored.select(
@@ -149,5 +153,8 @@ def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = load_rank_lines(read_table(spark, data_dir, "rank_lines"))
     trends = load_trend_lines(read_table(spark, data_dir, "trend_lines"))
     shows = current_shows(detail_parse(spark, data_dir))
-    feats = chart_features(ranks, chart_volumes(ranks, trends, shows)).cache()
+    shared_dir(spark)
+    # The features feed the split point, the training set and the scoring;
+    # a checkpoint computes them once.
+    feats = chart_features(ranks, chart_volumes(ranks, trends, shows)).checkpoint()
     return forecast_presence(feats)
