@@ -154,3 +154,50 @@ def test_retry_queue_and_reconcile(spark, landed):
     got = {r.run_date: tuple(r)[1:] for r in fetches.listing_detail_reconcile(spark, path).collect()}
     assert {k: v for k, v in got.items()} == {k: v for k, v in want.items() if k in got}
     assert set(got) >= {k for k, v in want.items() if v[0] or v[1]}
+
+
+def test_feed_links_and_gaps(spark, landed):
+    import datetime as dt
+    import re
+    import unicodedata
+
+    from marquee.plans import links, ranking, trends
+    path, l = landed
+    cur = l.current()
+
+    def nl(s):
+        return unicodedata.normalize("NFKC", s).lower()
+
+    kws = {r.srchwrd_nm for r in trends.search_trend_load(spark, path).collect()
+           if r.srchwrd_nm is not None}
+    want = {k: tuple(sorted(m for m, (db, _) in cur.items() if pp.text_of(db, "prfnm") is not None
+                            and nl(re.sub(r"\s", "", pp.text_of(db, "prfnm"))[:20]) == nl(k)))
+            for k in kws}
+    got = {r.srchwrd_nm: tuple(r.shows) for r in links.trend_show_link(spark, path).collect()}
+    assert got == want
+    charts = {(r.pblprfr_nm, r.pblprfr_begin_de)
+              for r in ranking.booking_rank_load(spark, path).collect()}
+    want = {}
+    for t, b in charts:
+        want[(t, b)] = tuple(sorted(
+            m for m, (db, _) in cur.items()
+            if pp.text_of(db, "prfnm") is not None and pp.dotted(pp.text_of(db, "prfpdfrom"))
+            and pp.normal_title(pp.text_of(db, "prfnm")) == pp.normal_title(t)
+            and pp.dotted(pp.text_of(db, "prfpdfrom")).strftime("%Y%m%d") == b))
+    got = {(r.pblprfr_nm, r.pblprfr_begin_de): tuple(r.mt20ids)
+           for r in links.rank_show_link(spark, path).collect()}
+    assert got == want
+    files = {r.file_name for r in spark.read.parquet(f"{path}/trend_lines.parquet").collect()}
+    days = collections.defaultdict(set)
+    for f in files:
+        m = re.match(r"^search_trend_(.*)_(\d{8})\.csv$", f)
+        days[m.group(1)].add(dt.datetime.strptime(m.group(2), "%Y%m%d").date())
+    want = []
+    for lc, ds in days.items():
+        d = min(ds)
+        while d < max(ds):
+            if d not in ds:
+                want.append((lc, "day", d.strftime("%Y%m%d"), None, None))
+            d += dt.timedelta(days=1)
+    got = [tuple(r) for r in trends.trend_gaps(spark, path).collect()]
+    assert sorted(g for g in got if g[1] == "day") == sorted(want)
