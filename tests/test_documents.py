@@ -15,6 +15,8 @@ from marquee.sources.csv_files import csv_lines, csv_period_scan, csv_scan
 
 T0 = dt.datetime(2023, 1, 1, 3, 0)
 
+# Made-up responses for the test, including deliberately truncated and
+# non-XML bodies.
 DOCS = [
     (1, "PF1", 200, '<?xml version="1.0"?><dbs><db><mt20id> PF1 </mt20id><prfnm>Salt &amp; Paper</prfnm>'
      "<prfpdfrom>2023.03.30</prfpdfrom><prfpdto>2023.05.09</prfpdto><prfcast>김가, 이나 등</prfcast>"
@@ -60,6 +62,7 @@ def test_current_show_is_latest_good_document(spark):
     assert cur["PF1"].first_seen == T0 + dt.timedelta(minutes=1)
 
 
+# Made-up listing pages for the test (one truncated on purpose).
 LISTING = [
     (1, "20230101", 1, 2, 200, "<dbs><db><mt20id>PF1</mt20id><prfpdfrom>2023.01.02</prfpdfrom>"
      "</db><db><mt20id> PF2 </mt20id></db></dbs>"),
@@ -91,6 +94,8 @@ def test_listing_page_gaps(spark):
                    ("20230216", 1, "never_fetched")]
 
 
+# Made-up ranking file for the test: a quoted comma, doubled quotes, a tie
+# and a short line.
 RANK_FILE = """﻿RANK_CO,PBLPRFR_NM,GENRE_NM,PBLPRFR_BEGIN_DE,PBLPRFR_END_DE,AREA_NM,PBLPRFR_PLACE_NM,RDNMADR_NM,LC_LA,LC_LO
 1,"종이 등대, 겨울",뮤지컬,20230105,20230326,서울특별시,가나극장,"예시로 1 (가동, 나관)",37.5,127.0
 2,Paper Harbour,연극,20230210,20230212,부산광역시,다라홀,예시로 2,35.125,129.0625
@@ -98,6 +103,7 @@ RANK_FILE = """﻿RANK_CO,PBLPRFR_NM,GENRE_NM,PBLPRFR_BEGIN_DE,PBLPRFR_END_DE,AR
 x,short line
 """
 
+# Made-up trend file for the test: a keyword repeated within the day.
 TREND_FILE = """﻿SEQ_NO,ALL_KWRD_RANK_CO,SRCHWRD_NM,UPPER_CTGRY_NM,LWPRT_CTGRY_NM,GENRE_NM,MOBILE_SCCNT_VALUE,PC_SCCNT_VALUE,SCCNT_SM_VALUE,SCCNT_DE
 1,1,종이등대,문화공연,뮤지컬,창작,30,70,100,20230601
 2,2,종이등대,문화공연,뮤지컬,창작,30,70,100,20230601

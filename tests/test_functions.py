@@ -21,6 +21,7 @@ def java_split_model(s):
     return parts
 
 
+# Made-up cast lists for the test, with odd spacing and punctuation.
 CAST_CASES = ["김가, 이나 등", "김등수, Ann Lee", "a,b,,", "a,,b", "", " ", "등", ",", "a,a",
               "a,\tb", None, ",,a", "등,", " , 등 ,"]
 
