@@ -248,9 +248,14 @@ def near_duplicate_titles(shows: DataFrame, threshold: float = 0.8) -> DataFrame
     """Pairs of shows at one venue whose title bigram sets are similar."""
     t = shows.where(F.col("mt10id").isNotNull() & F.col("prfnm").isNotNull()).select(
         "mt10id", "mt20id", normalise_title(F.col("prfnm")).alias("t"))
-    grams = F.array_distinct(F.when(
-        F.length("t") <= 1, F.array("t")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.length("t") - 1), lambda i: F.substring("t", i, 2))))
+    # Character bigrams; a one-character title is its own set and an empty
+    # normal form has no bigrams (so it pairs with nothing).
+    grams = F.array_distinct(
+        F.when(F.length("t") >= 2,
+               F.transform(F.sequence(F.lit(1), F.length("t") - 1),
+                           lambda i: F.substring("t", i, 2)))
+        .when(F.length("t") == 1, F.array("t"))
+        .otherwise(F.array().cast("array<string>")))
     sets = t.select("mt10id", "mt20id", grams.alias("tokens"))
     pairs = similar_pairs(sets, "mt10id", "mt20id", "tokens", threshold)
     return pairs.select("mt10id", F.col("id_a").alias("mt20id_a"),

@@ -340,12 +340,12 @@ def near_duplicates(landed, threshold=0.8):
     for m, (db, _) in landed.current().items():
         if text_of(db, "mt10id") and text_of(db, "prfnm") is not None:
             t = normal_title(text_of(db, "prfnm"))
-            grams = {t[i:i + 2] for i in range(len(t) - 1)} if len(t) > 1 else {t}
+            grams = {t[i:i + 2] for i in range(len(t) - 1)} if len(t) > 1 else ({t} if t else set())
             by_venue[text_of(db, "mt10id")].append((m, grams))
     out = {}
     for xs in by_venue.values():
         for (a, ga), (b, gb) in itertools.combinations(sorted(xs), 2):
-            if ga == {""} or gb == {""}:
+            if not ga or not gb:
                 continue
             j = len(ga & gb) / len(ga | gb)
             if j >= threshold - 1e-12:

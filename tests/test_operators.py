@@ -164,3 +164,15 @@ def test_top_rank_per_group_matches_plain_rank(spark):
             if rank <= 5:
                 want[(g, r[1])] = rank
     assert got == want
+
+
+def test_near_duplicate_titles_edge_forms(spark):
+    import datetime as dt
+    from marquee.plans.catalogue import near_duplicate_titles
+    # Made-up titles for the test: empty normal forms, one-character forms.
+    rows = [("V1", "A", "!!"), ("V1", "B", "()"), ("V1", "C", "x"), ("V1", "D", "X"),
+            ("V1", "E", "abcdef"), ("V1", "F", "abcdeg"), ("V2", "G", "x")]
+    shows = spark.createDataFrame(rows, "mt10id string, mt20id string, prfnm string")
+    got = {(r.mt20id_a, r.mt20id_b): r.similarity
+           for r in near_duplicate_titles(shows).collect()}
+    assert got == {("C", "D"): 1.0}
