@@ -201,3 +201,58 @@ def test_feed_links_and_gaps(spark, landed):
             d += dt.timedelta(days=1)
     got = [tuple(r) for r in trends.trend_gaps(spark, path).collect()]
     assert sorted(g for g in got if g[1] == "day") == sorted(want)
+
+
+def test_trend_booking_correlation(spark, landed):
+    import math
+    import re
+    import unicodedata
+
+    from marquee.plans import links, ranking, trends
+    path, l = landed
+    cur = l.current()
+    text = pp.text_of
+
+    def nl(s):
+        return unicodedata.normalize("NFKC", s).lower()
+
+    tr = trends.search_trend_load(spark, path).collect()
+    rk = ranking.booking_rank_load(spark, path).collect()
+    kw_show = {}
+    for k in {r.srchwrd_nm for r in tr if r.srchwrd_nm is not None}:
+        ms = [m for m, (db, _) in cur.items() if text(db, "prfnm") is not None
+              and nl(re.sub(r"\s", "", text(db, "prfnm"))[:20]) == nl(k)]
+        if len(ms) == 1:
+            kw_show[k] = ms[0]
+    chart_shows = collections.defaultdict(set)
+    for t, b in {(r.pblprfr_nm, r.pblprfr_begin_de) for r in rk}:
+        for m, (db, _) in cur.items():
+            d = pp.dotted(text(db, "prfpdfrom"))
+            if text(db, "prfnm") is not None and d and d.strftime("%Y%m%d") == b \
+                    and pp.normal_title(text(db, "prfnm")) == pp.normal_title(t):
+                chart_shows[(t, b)].add(m)
+    x = collections.defaultdict(int)
+    for r in tr:
+        if r.srchwrd_nm in kw_show and r.sccnt_de:
+            x[(r.srchwrd_nm, r.sccnt_de[:6])] += (r.mobile_sccnt_value or 0) + (r.pc_sccnt_value or 0)
+    y = {}
+    for r in rk:
+        for s in chart_shows.get((r.pblprfr_nm, r.pblprfr_begin_de), ()):
+            y[(s, r.p_ymd)] = min(y.get((s, r.p_ymd), 10 ** 9), r.rank_co)
+    pairs = collections.defaultdict(list)
+    for (k, m), v in x.items():
+        if (kw_show[k], m) in y:
+            pairs[m].append((v, y[(kw_show[k], m)]))
+    want = {}
+    for m, ps in pairs.items():
+        if len(ps) < 3:
+            continue
+        mx = sum(a for a, _ in ps) / len(ps)
+        my = sum(b for _, b in ps) / len(ps)
+        sx = math.sqrt(sum((a - mx) ** 2 for a, _ in ps))
+        sy = math.sqrt(sum((b - my) ** 2 for _, b in ps))
+        r = None if sx == 0 or sy == 0 else sum((a - mx) * (b - my) for a, b in ps) / (sx * sy)
+        want[m] = (len(ps), None if r is None else round(r, 9))
+    got = {r.month: (r.pairs, None if r.pearson is None else round(r.pearson, 9))
+           for r in links.trend_booking_correlation(spark, path).collect()}
+    assert got == want
