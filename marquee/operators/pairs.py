@@ -40,8 +40,8 @@ def top_k_per_key(df: DataFrame, key: str, order: Sequence[Column], k: int,
 
 def top_rank_per_group(df: DataFrame, group: str, value: str, k: int, salt_by: str,
                        rank_col: str = "rank", salts: int = 16) -> DataFrame:
-    """Rows whose rank by ``value`` (descending, ties sharing a rank) within ``group``
-    is at most ``k``; ties share a rank.
+    """Rows whose rank by ``value`` (descending, ties sharing a rank) within
+    ``group`` is at most ``k``.
 
     A row's rank inside a salted sub-group can only be smaller than its rank
     in the whole group, and every row that beats a top-k row is itself in
