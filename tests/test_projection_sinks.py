@@ -76,3 +76,13 @@ def test_jdbc_overwrite_keeps_keyed_table(spark):
     dup = spark.createDataFrame([(4, "d"), (4, "e")], schema)
     with pytest.raises(Exception):
         jdbc_overwrite(dup, url, "kv", props)
+
+
+def test_cli_writes_a_report(spark, data_root, tmp_dir):
+    import os
+    from marquee.cli import run
+    out = f"{tmp_dir}/ranks"
+    run(spark, "marquee.plans.ranking:booking_rank_load", os.path.join(data_root, "sf0.001"), out, 2)
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        run(spark, "os:getcwd", os.path.join(data_root, "sf0.001"), f"{tmp_dir}/x")
