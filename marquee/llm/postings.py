@@ -15,6 +15,7 @@ many bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -152,15 +153,22 @@ def meet(rows: DataFrame, answers: DataFrame, task: Callable, schema) -> DataFra
                 first = batch.slice(n)
                 break
 
+        def packed():
+            for batch in batches if first is None else chain([first], batches):
+                for value in batch.column("key"):
+                    data = value.as_py()
+                    yield len(data), pa.ipc.open_stream(pa.py_buffer(data)).read_all()
+
         def travelled():
-            for batch in ([] if first is None else [first]):
-                yield from opened(batch)
-            for batch in batches:
-                yield from opened(batch)
-
-        def opened(batch):
-            for value in batch.column("key"):
-                yield from pa.ipc.open_stream(pa.py_buffer(value.as_py()))
+            held, size = [], 0
+            for n, table in packed():
+                held.append(table)
+                size += n
+                if size >= 1 << 20:
+                    yield from pa.concat_tables(held).combine_chunks().to_batches()
+                    held, size = [], 0
+            if held:
+                yield from pa.concat_tables(held).combine_chunks().to_batches()
 
         yield from task(told, travelled())
 

@@ -29,14 +29,21 @@ from marquee.shipping import by_value
 LAST = 2**63 - 1
 
 
-def _member(owner, key, told_owner, told_key) -> np.ndarray:
-    """Which (owner, key) postings are among the told ones."""
-    if not len(told_key):
-        return np.zeros(len(key), dtype=bool)
-    told = np.unique(mix(told_owner.view(U)) + told_key)
-    have = mix(owner.view(U)) + key
-    at = np.searchsorted(told, have)
-    return told[np.minimum(at, len(told) - 1)] == have
+class _Told:
+    """The (owner, key) postings that were sent back to this partition."""
+
+    def __init__(self, told):
+        owner, key, _ = unpack(told)
+        self.owner = np.unique(owner)
+        self.pair = np.unique(mix(owner.view(U)) + key)
+
+    def has(self, owner, key) -> np.ndarray:
+        out = np.isin(owner, self.owner)
+        if out.any():
+            have = mix(owner[out].view(U)) + key[out]
+            at = np.searchsorted(self.pair, have)
+            out[out] = self.pair[np.minimum(at, len(self.pair) - 1)] == have
+        return out
 
 
 def _anchored(owner, key):
@@ -93,23 +100,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pack(who, key, place(key, parts), 4)
 
     def extend(told, batches) -> Iterator[pa.RecordBatch]:
-        told_owner, told_key, _ = unpack(told)
+        known = _Told(told)
         for batch, texts in slices(batches, "text"):
             w, ids = words(texts), np.asarray(batch.column("owner"))
             start, who, key = _blocks(w, ids, half)
             hit = np.zeros(len(w.key) + half + 2, dtype=np.int64)
-            hit[start + 1] = _member(who, key & U(0xFFFFFFFE), told_owner, told_key)
+            hit[start + 1] = known.has(who, key & U(0xFFFFFFFE))
             hit = np.cumsum(hit)
             start, key = windows(w.key, w.first, size)
             near = hit[start + half + 1] > hit[start]
             yield pack(ids[owners(w.first)[start[near]]], key[near], place(key[near], parts))
 
     def cut(told, batches) -> Iterator[pa.RecordBatch]:
-        told_owner, told_key, _ = unpack(told)
+        known = _Told(told)
         for batch, texts in slices(batches, "text"):
             w, ids = words(texts), np.asarray(batch.column("owner"))
             start, key = windows(w.key, w.first, size)
-            start = start[_member(ids[owners(w.first)[start]], key, told_owner, told_key)]
+            start = start[known.has(ids[owners(w.first)[start]], key)]
             edge = np.zeros(len(w.key) + 1, dtype=np.int64)
             edge[start] += 1
             edge[start + size] -= 1
