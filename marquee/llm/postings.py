@@ -114,13 +114,16 @@ def answer(asked: DataFrame, rule: Callable, width: int) -> DataFrame:
     return asked.repartitionById(parts, "part").mapInArrow(task, PACKED)
 
 
-def travel(rows: DataFrame, owner: str, text: str) -> DataFrame:
-    """Pack whole rows, all columns compressed, for their owners' partitions."""
+def travel(rows: DataFrame, owner: str, text: str | None = None) -> DataFrame:
+    """Pack whole rows, all columns compressed, for their owners' partitions.
+
+    ``text`` names the column whose length decides how many rows go together.
+    """
     parts = partitions(rows)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for batch, _ in slices(batches, text):
+        for batch in (b for b, _ in slices(batches, text)) if text else batches:
             part = place_owner(np.asarray(batch.column(owner)), parts)
             out = []
             for p in np.unique(part):
