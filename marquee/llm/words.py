@@ -7,11 +7,13 @@ same passage get the same numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark.sql import functions as F
 
 from marquee.shipping import by_value
 
@@ -106,22 +108,41 @@ def windows(key: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray,
                       * _powers(_inverse(base), n)[start] + U(size))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str,
-           limit: int = 1 << 22) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """Cut record batches into runs of rows with about ``limit`` bytes of text each.
+def cuts(column: pa.Array, limit: int = 1 << 22) -> list[tuple[int, int]]:
+    """Runs of rows (from, to) with about ``limit`` bytes of text each.
 
     Rows are never cut: a longer text comes alone, and whole.
     """
+    if pa.types.is_null(column.type):
+        column = column.cast(pa.string())
+    size = np.asarray(pa.compute.fill_null(pa.compute.binary_length(column), 0))
+    group = np.cumsum(size, dtype=np.int64) // limit
+    at = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(column)]
+    return [(a, b) for a, b in zip(at, at[1:]) if b > a]
+
+
+def as_bytes(column: pa.Array) -> list[bytes | None]:
+    return column.cast(pa.string()).cast(pa.binary()).to_pylist()
+
+
+def slices(batches: Iterator[pa.RecordBatch],
+           text: str) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Record batches cut as :func:`cuts` says, each with its texts."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
-        if pa.types.is_null(column.type):
-            column = column.cast(pa.string())
-        size = np.asarray(pa.compute.fill_null(pa.compute.binary_length(column), 0))
-        group = np.cumsum(size, dtype=np.int64) // limit
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                yield batch.slice(a, b - a), column.slice(a, b - a).cast(pa.binary()).to_pylist()
+        for a, b in cuts(column):
+            yield batch.slice(a, b - a), as_bytes(column.slice(a, b - a))
+
+
+def text_function(task: Callable, arrow: pa.DataType, returns: str) -> Callable:
+    """A column function from ``task``, which maps a list of texts (UTF-8 bytes or
+    None) to a list or array of results and gets a few megabytes at a time."""
+    def run(column: pa.Array) -> pa.Array:
+        out = [pa.array(task(as_bytes(column.slice(a, b - a))), arrow) for a, b in cuts(column)]
+        return pa.concat_arrays(out) if out else pa.array([], arrow)
+
+    function = F.arrow_udf(run, returns)
+    return lambda column: function(F.col(column).cast("string"))
 
 
 by_value(__name__)
