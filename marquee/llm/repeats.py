@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     document with a smaller id; runs are judged on the input texts.
 
     Returns one row per input row: ``row`` (a struct of the other columns,
-    whatever their names), ``n_words``, ``n_removed`` and ``kept``, the words
+    whatever their names), the input ``text``, ``n_words``, ``n_removed`` and ``kept``, the words
     that stay joined by one space.  A null text has no words; texts shorter
     than ``size`` words and repeats inside one document stay.  A null id counts
     as larger than all others; rows with the same id count as one document.
@@ -124,16 +124,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             kept = np.concatenate(([0], np.cumsum(keep)))[w.first]
             n_words = np.diff(w.first)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(n_words), pa.array(n_words - np.diff(kept)),
+                [batch.column("row"), batch.column("text"), pa.array(n_words), pa.array(n_words - np.diff(kept)),
                  pa.array([b" ".join(compress((t or b"").split(), keep[a:b].tolist()))
                            for t, a, b in zip(texts, w.first, w.first[1:])],
                           pa.binary()).cast(pa.string())],
-                names=["row", "n_words", "n_removed", "kept"])
+                names=["row", "text", "n_words", "n_removed", "kept"])
 
     moved = travel(rows, "owner", "text")
     hits = answer(rows.select("owner", "text").mapInArrow(probe, PACKED), _anchored, 4)
     repeats = answer(meet(moved, hits, extend, PACKED), _seen_before, 8)
-    schema = T.StructType([rows.schema["row"], T.StructField("n_words", T.LongType()),
+    schema = T.StructType([rows.schema["row"], rows.schema["text"],
+                           T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()),
                            T.StructField("kept", T.StringType())])
     return meet(moved, repeats, cut, schema)
