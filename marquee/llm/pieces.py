@@ -11,6 +11,7 @@ so a worker keeps the ids of those it has met.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 import sys
@@ -62,9 +63,11 @@ class PieceTable(dict):
         self.known = re.compile("[^" + re.escape("".join(
             p for p in self.ids if len(p) == 1)) + "]")
         self.fits: dict[tuple[str, str], bool] = {}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Merge characters by score, leftmost first among equals."""
+    def merge(self, text: str, steps: list | None = None) -> list[str]:
+        """Merge characters by score, leftmost first among equals; ``steps`` gets the
+        two parts of each merge."""
         part: list[str | None] = list(text)
         left, right = list(range(-1, len(part) - 1)), list(range(1, len(part) + 1))
         heap: list[tuple[float, int, int, str]] = []
@@ -79,6 +82,8 @@ class PieceTable(dict):
             _, a, b, both = heapq.heappop(heap)
             if part[a] is None or part[b] is None or right[a] != b or part[a] + part[b] != both:
                 continue
+            if steps is not None:
+                steps.append((part[a], part[b]))
             part[a], part[b], right[a] = both, None, right[b]
             if right[b] < len(part):
                 left[right[b]] = a
@@ -86,9 +91,40 @@ class PieceTable(dict):
             offer(a, right[a])
         return [p for p in part if p is not None]
 
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """The parts that stand at a piece's start (0) or end (1) while its characters
+        merge, each with the cost of the merge that ends it.  Empty if merging the
+        characters doesn't make the piece."""
+        if (piece, side) not in self.edges:
+            parts, made, steps = [(piece, math.inf)], piece, []
+            while len(made) > 1:
+                if self.merge(made, steps) != [made]:
+                    parts = []
+                    break
+                parts.append((steps[-1][side], -self.score[made]))
+                made = steps[-1][side]
+            self.edges[piece, side] = parts[::-1]
+        return self.edges[piece, side]
+
     def _follows(self, before: str, piece: str) -> bool:
-        self.fits[before, piece] = fits = self.merge(before + piece) == [
-            p for p in (before, piece) if p]
+        """Whether merging both pieces' characters gives the two pieces again: no
+        merge across their border comes before those that change what stands there."""
+        left = self._edge(before, 1) if before else [("", math.inf)]
+        right = self._edge(piece, 0)
+        i = j = 0
+        fits = bool(left and right)
+        while fits and before:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            across = -self.score.get(a + b, -math.inf)
+            if across < a_ends and across <= b_ends and across < math.inf:
+                fits = False
+            elif a_ends == b_ends == math.inf:
+                break
+            elif a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
+        self.fits[before, piece] = fits
         return fits
 
     def tokens(self, text: str) -> list[str]:
