@@ -15,6 +15,7 @@ import math
 import os
 import re
 import sys
+from array import array
 from types import ModuleType
 
 import ahocorasick
@@ -29,8 +30,8 @@ from marquee.llm.words import text_function
 from marquee.shipping import by_value
 
 SPACE = "▁"
-#: Words whose ids a worker keeps at most before it starts afresh.
-KEPT_WORDS = 500_000
+#: Words of a generation; a worker keeps the ids of the last two.
+KEPT_WORDS = 200_000
 
 
 class PieceTable(dict):
@@ -58,11 +59,14 @@ class PieceTable(dict):
         self.spaced = {i for p, i in self.ids.items() if p[0] == SPACE}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (self.ids[piece], len(piece)))
         self.automaton.make_automaton()
-        self.known = re.compile("[^" + re.escape("".join(
+        self.piece = {i: p for p, i in self.ids.items()}
+        self.size = {i: len(p) for i, p in self.piece.items()}
+        self.older: dict[str, bytes] = {}
+        self.unknown = re.compile("[^" + re.escape("".join(
             p for p in self.ids if len(p) == 1)) + "]")
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
 
     def merge(self, text: str, steps: list | None = None) -> list[str]:
@@ -106,9 +110,11 @@ class PieceTable(dict):
             self.edges[piece, side] = parts[::-1]
         return self.edges[piece, side]
 
-    def _follows(self, before: str, piece: str) -> bool:
+    def _follows(self, first: int, second: int) -> bool:
         """Whether merging both pieces' characters gives the two pieces again: no
-        merge across their border comes before those that change what stands there."""
+        merge across their border comes before those that change what stands there.
+        0 stands for the start of the text."""
+        before, piece = first and self.piece[first], self.piece[second]
         left = self._edge(before, 1) if before else [("", math.inf)]
         right = self._edge(piece, 0)
         i = j = 0
@@ -124,42 +130,51 @@ class PieceTable(dict):
                 i += 1
             else:
                 j += 1
-        self.fits[before, piece] = fits
+        self.fits[first << 20 | second] = fits
         return fits
 
-    def tokens(self, text: str) -> list[str]:
-        """The pieces of a text whose characters are all in the vocabulary."""
-        last: list[str | None] = [None] * (len(text) + 1)
-        last[0] = ""
-        fits, follows, done = self.fits.get, self._follows, 0
+    def tokens(self, text: str) -> list[int]:
+        """The ids of a text whose characters are all in the vocabulary."""
+        last = [-1] * (len(text) + 1)
+        last[0] = done = 0
+        fits = self.fits.get
         # At each end the automaton names the longest token first.
-        for end, piece in self.automaton.iter(text):
+        for end, (i, size) in self.automaton.iter(text):
             if end >= done:
-                before = last[end + 1 - len(piece)]
-                if before is not None:
-                    known = fits((before, piece))
-                    if known or (known is None and follows(before, piece)):
-                        last[end + 1] = piece
+                before = last[end + 1 - size]
+                if before >= 0:
+                    known = fits(before << 20 | i)
+                    if known or (known is None and self._follows(before, i)):
+                        last[end + 1] = i
                         done = end + 1
         out, end = [], len(text)
         while end:
-            out.append(last[end])
-            end -= len(last[end])
-        return out[::-1]
+            i = last[end]
+            out.append(i)
+            end -= self.size[i]
+        out.reverse()
+        return out
 
     def _encode(self, text: str) -> list[int]:
         """Ids of a text with spaces marked; unknown characters become bytes."""
+        if self.unknown.search(text) is None:
+            return self.tokens(text)
         out, at = [], 0
-        for unknown in self.known.finditer(text):
-            out += [self.ids[p] for p in self.tokens(text[at:unknown.start()])]
+        for unknown in self.unknown.finditer(text):
+            out += self.tokens(text[at:unknown.start()])
             out += [self.bytes[b] for b in unknown[0].encode()]
             at = unknown.end()
-        return out + [self.ids[p] for p in self.tokens(text[at:])]
+        return out + self.tokens(text[at:])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
+            # Words that recur are taken over when they are met again.
+            self.older = dict(self)
             self.clear()
-        self[word] = ids = np.array(self._encode(SPACE + word), dtype=np.int32).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("i", self._encode(SPACE + word)).tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: bytes | None) -> bytes:
