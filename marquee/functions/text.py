@@ -53,7 +53,7 @@ def split_cast(cast: Column) -> Column:
     repeated names are kept; null stays null.
     """
     c = F.translate(cast, " " + ET_AL, "")
-    t = F.regexp_replace(c, ",+$", "")
+    t = F.regexp_replace(c, r",+\z", "")
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when(c == "", F.array(F.lit("")))
             .when(t == "", F.array().cast("array<string>"))

@@ -13,33 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import link_components
 from marquee.session import shared_dir
 
 
-def connected_components(incidence: DataFrame, vertex: str, group: str,
-                         max_iter: int = 100) -> DataFrame:
+def connected_components(incidence: DataFrame, vertex: str, group: str) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
-    Min-label propagation through groups: a group takes the smallest label
-    of its vertices, a vertex the smallest label of its groups, until no
-    label changes.  Returns ``(vertex, component, size)``.
+    Every vertex is linked to the smallest one of each of its groups; the
+    components of these links are those of the incidence table.  Returns
+    ``(vertex, component, size)``.
     """
     shared_dir(incidence.sparkSession)
     inc = incidence.select(vertex, group).distinct().checkpoint()
-    labels = inc.select(vertex).distinct().withColumn("label", F.col(vertex)).checkpoint()
-    for _ in range(max_iter):
-        group_min = inc.join(labels, vertex).groupBy(group).agg(F.min("label").alias("gl"))
-        vertex_min = inc.join(group_min, group).groupBy(vertex).agg(F.min("gl").alias("vl"))
-        new = (labels.join(vertex_min, vertex, "left")
-               .select(vertex, F.col("label").alias("old"),
-                       F.least("label", F.coalesce("vl", "label")).alias("label")))
-        new = new.checkpoint()
-        changed = new.where(F.col("old") != F.col("label")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(vertex, F.col("label").alias("component"), "size")
+    low = inc.groupBy(group).agg(F.min(vertex).alias("low"))
+    found = link_components(inc.join(low, group), vertex, "low")
+    labels = inc.select(vertex).distinct().join(
+        found.withColumnRenamed("vertex", vertex), vertex, "left").withColumn(
+        "component", F.coalesce("component", vertex))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(vertex, "component", "size")
 
 
 def _aitken(r2, r1, r0):
@@ -124,6 +117,8 @@ def co_membership_pagerank(incidence: DataFrame, vertex: str, group: str,
         ranks = new
         if delta < tol:
             break
+        if i == max_iter:
+            raise RuntimeError(f"no convergence to {tol} within {max_iter} steps")
         if extrapolate_every and i % extrapolate_every == 0:
             ranks = ranks.withColumn("r", _aitken(F.col("r"), F.col("p"), F.col("q")))
     total = ranks.agg(F.sum("r")).first()[0] or 1.0

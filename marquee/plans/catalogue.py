@@ -195,7 +195,7 @@ def venue_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_sizes(shows: DataFrame) -> DataFrame:
-    size = F.coalesce(F.size(split_cast_clean(F.col("prfcast"))), F.lit(0))
+    size = F.when(F.col("prfcast").isNull(), 0).otherwise(F.size(split_cast_clean(F.col("prfcast"))))
     return (shows.select("genrenm", size.cast("int").alias("cast_size"))
             .groupBy("genrenm", "cast_size").agg(F.count(F.lit(1)).alias("shows")))
 

@@ -17,7 +17,7 @@ from marquee.functions.dates import dotted_date
 from marquee.functions.text import blank_to_null, split_cast, split_cast_clean
 from marquee.operators.latest import latest_by_key, upsert_latest
 from marquee.sources.tables import read_table
-from marquee.sources.xml import DETAIL_FIELDS, fetch_status, parse_envelope, spread_for_parsing
+from marquee.sources.xml import DETAIL_FIELDS, fetch_status, parse_envelope
 
 # Text columns of a parsed detail, in output order.
 PARSED_TEXT = ["mt10id", "prfnm", "fcltynm", "prfcast", "prfcrew", "prfruntime",
@@ -52,7 +52,7 @@ def parse_details(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # The parse runs inside a one-row generator: filters on its result stay
     # above it, so each body is parsed exactly once.
     extra = [c for c in keep if c != "http_status"]
-    x = spread_for_parsing(docs).select(
+    x = docs.select(
         "fetch_id", "run_date", "mt20id", "fetched_at", "http_status", *extra,
         "body", F.inline(F.array(F.struct(parsed.alias("x")))))
     recs = F.coalesce(F.col("x.db"), F.array())
@@ -183,7 +183,7 @@ def show_detail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_as_of(parsed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each show's detail from its last good document landed by ``as_of``."""
-    good = good_details(parsed).where(F.col("fetched_at") <= F.lit(as_of))
+    good = good_details(parsed).where(F.col("fetched_at") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
     cols = ["mt10id", "prfnm", "prfpdfrom", "prfpdto", "prfcast", "pcseguidance",
             "prfstate", "fetched_at", "fetch_id"]
     latest = latest_by_key(good.select(F.col("doc_mt20id").alias("mt20id"), *cols),

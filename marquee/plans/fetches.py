@@ -54,7 +54,9 @@ def outcomes_hourly(pages: DataFrame, docs: DataFrame) -> DataFrame:
     req = (pages.select(F.lit("listing").alias("source"), "fetched_at", "http_status")
            .unionByName(docs.select(F.lit("detail").alias("source"), "fetched_at", "http_status")))
     s = F.col("http_status")
-    return req.groupBy("source", F.to_timestamp_ntz(F.date_format("fetched_at", "yyyy-MM-dd HH:00:00")).alias("hour")).agg(
+    # A window's start keeps the timestamp zone-less.
+    req = req.withColumn("hour", F.window("fetched_at", "1 hour")["start"])
+    return req.groupBy("source", "hour").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(s == 200, 1)).alias("ok"),
         F.count(F.when(s == 429, 1)).alias("throttled"),

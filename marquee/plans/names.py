@@ -2,7 +2,7 @@
 
 Two written names are taken to be one person when their compact forms are
 equal: Unicode NFKC, lower case, all white space removed.  This joins
-``Ann Lee``, ``AnnLee`` (as the compact split rule writes it) and ``ANN LEE``.
+``Ann Lee``, ``AnnLee`` and ``ANN LEE``.
 Names are grouped by that key -- a grouped aggregation, never a comparison
 of name pairs -- and each group's most frequent written form (ties: the
 smallest) is its canonical name.
@@ -18,10 +18,8 @@ from marquee.plans.details import cast_tokens, detail_parse
 
 
 def written_names(parsed: DataFrame) -> DataFrame:
-    """Every written cast name with the show it appears in (both split rules)."""
-    clean = cast_tokens(parsed, clean=True).select("name", "mt20id")
-    raw = cast_tokens(parsed, clean=False).select("name", "mt20id")
-    return clean.unionByName(raw).where(F.col("name") != "")
+    """Every written cast name with the show it appears in."""
+    return cast_tokens(parsed, clean=True).select("name", "mt20id").where(F.col("name") != "")
 
 
 def resolve_names(names: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def performers_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = good_details(parsed).select("fetch_id", F.date_format("fetched_at", "yyyyMM")
                                        .alias("month"), "genrenm")
     return (names.join(docs, "fetch_id").groupBy("month", "genrenm")
-            .agg(F.approx_count_distinct("name", 0.01).alias("performers")))
+            .agg(F.approx_count_distinct("name", 0.004).alias("performers")))
 
 
 def venue_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from marquee.functions.dates import compact_date
 from marquee.operators.contracts import TableContract
 from marquee.operators.pairs import top_rank_per_group
-from marquee.sources.feeds import bind, int_field, latest_copy_lines, split_records
+from marquee.sources.feeds import bind, decimal_field, int_field, latest_copy_lines, split_records
 from marquee.sources.tables import read_table
 
 # Fields of one ranking record, in file order.
@@ -93,8 +93,8 @@ def rank_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
         "rank_co": (f[0], int_field(f[0])),
         "begin_date": (f[3], compact_date(f[3])),
         "end_date": (f[4], compact_date(f[4])),
-        "lc_la": (f[8], f[8].try_cast("double")),
-        "lc_lo": (f[9], f[9].try_cast("double")),
+        "lc_la": (f[8], decimal_field(f[8])),
+        "lc_lo": (f[9], decimal_field(f[9])),
     }
     bad = sum((F.when(raw.isNotNull() & val.isNull(), 1).otherwise(0)
                for raw, val in casts.values()), F.lit(0))
@@ -148,8 +148,8 @@ def rank_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_entries(ranks: DataFrame) -> DataFrame:
     """Rows of each (list, show)'s first charted month."""
-    first = ranks.groupBy("list_code", "pblprfr_nm").agg(F.min("p_ymd").alias("p_ymd"))
-    return ranks.join(first, ["list_code", "pblprfr_nm", "p_ymd"]).select(
+    w = Window.partitionBy("list_code", "pblprfr_nm")
+    return ranks.withColumn("first", F.min("p_ymd").over(w)).where("p_ymd = first").select(
         "list_code", "p_ymd", "pblprfr_nm", "rank_co", "genre_nm")
 
 

@@ -44,7 +44,7 @@ def parse_trend_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     f = F.col("fields")
     ints_ok = F.lit(True)
     for i in _INT_POSITIONS:
-        v = f[i]
+        v = F.get(f, i)
         kind = "bigint" if i == 0 else "int"
         ints_ok = ints_ok & (v.isNull() | int_field(v, kind).isNotNull())
     ok = (F.size("fields") == 10) & ints_ok
@@ -121,7 +121,7 @@ def gaps(trends: DataFrame, files: DataFrame) -> DataFrame:
     the list's loaded record ids."""
     days = (files.select(F.regexp_extract("file_name", r"^search_trend_(.*)_[^_]*$", 1)
                          .alias("list_code"),
-                         F.to_date(F.regexp_extract("file_name", r"_(\d{8})\.csv$", 1),
+                         F.try_to_date(F.regexp_extract("file_name", r"_(\d{8})\.csv$", 1),
                                    "yyyyMMdd").alias("d"))
             .where(F.col("d").isNotNull()).distinct())
     w = Window.partitionBy("list_code").orderBy("d")
@@ -156,7 +156,7 @@ def rolling_7d(daily: DataFrame) -> DataFrame:
     looks back six calendar days, and missing days add nothing.
     """
     d = (daily.groupBy("srchwrd_nm", "sccnt_de").agg(F.sum("total").alias("total"))
-         .select("srchwrd_nm", F.to_date("sccnt_de", "yyyyMMdd").alias("day"), "total"))
+         .select("srchwrd_nm", F.try_to_date("sccnt_de", "yyyyMMdd").alias("day"), "total"))
     w = (Window.partitionBy("srchwrd_nm").orderBy(F.unix_date("day")).rangeBetween(-6, 0))
     return d.select("srchwrd_nm", "day", F.col("total").cast("bigint").alias("total"),
                     F.sum("total").over(w).cast("bigint").alias("total_7d"),
@@ -170,7 +170,7 @@ def trend_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaks(daily: DataFrame) -> DataFrame:
     """Longest run of consecutive days per (list, keyword)."""
-    d = daily.select("list_code", "srchwrd_nm", F.to_date("sccnt_de", "yyyyMMdd").alias("d")) \
+    d = daily.select("list_code", "srchwrd_nm", F.try_to_date("sccnt_de", "yyyyMMdd").alias("d")) \
         .where(F.col("d").isNotNull()).distinct()
     w = Window.partitionBy("list_code", "srchwrd_nm").orderBy("d")
     g = d.withColumn("grp", F.date_sub("d", F.row_number().over(w)))
@@ -217,7 +217,7 @@ def trend_rank_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_top(trends: DataFrame, top: int = 10) -> DataFrame:
     """Top keywords by total per ISO week (ties share a rank)."""
-    d = F.to_date("sccnt_de", "yyyyMMdd")
+    d = F.try_to_date("sccnt_de", "yyyyMMdd")
     # The ISO year is the year of the week's Thursday.
     thursday = F.date_add(d, 3 - ((F.dayofweek(d) + 5) % 7))
     week = F.format_string("%04d-W%02d", F.year(thursday), F.weekofyear(d))

@@ -35,7 +35,8 @@ def split_records(lines: DataFrame) -> DataFrame:
             .withColumn("fields", csv_fields(F.col("line"))))
 
 
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def int_field(c: Column, dtype: str = "int") -> Column:
@@ -43,18 +44,23 @@ def int_field(c: Column, dtype: str = "int") -> Column:
     return F.when(c.rlike(INT_TEXT), c.try_cast(dtype))
 
 
+def decimal_field(c: Column) -> Column:
+    """Double from decimal text: an optional sign, digits and one point, else null."""
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+
+
 def bind(fields: Column, schema: T.StructType) -> list[Column]:
     """Fields in order to the schema's columns, cast to its types.
 
-    Integers accept an optional sign and digits; decimals anything Spark
-    reads as a double; text is kept exactly.  Unreadable values are null.
+    Integers accept an optional sign and digits, decimals also a point; text is
+    kept exactly.  Unreadable values and missing fields are null.
     """
     out = []
     for i, f in enumerate(schema.fields):
-        v = fields[i]
+        v = F.get(fields, i)
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             v = int_field(v, f.dataType.simpleString())
         elif isinstance(f.dataType, T.DoubleType):
-            v = v.try_cast("double")
+            v = decimal_field(v)
         out.append(v.alias(f.name))
     return out

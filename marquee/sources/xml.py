@@ -26,22 +26,10 @@ DETAIL_FIELDS = ["mt20id", "mt10id", "prfnm", "prfpdfrom", "prfpdto",
                  "poster", "area", "child", "dtguidance", "updatedate"]
 
 # An XML prolog (optional) and then the <dbs> root element.
-_ROOT_IS_DBS = r"^\s*(<\?xml[^>]*\?>\s*)?<dbs(\s[^>]*)?/?>"
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give a document scan at least one task per core before parsing.
-
-    Parsing is CPU-bound; a small landed file may arrive as one or two
-    splits.  A large scan already has many splits and is left alone, so
-    bodies are shuffled only when the scan is narrower than the cluster.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+# Comments may stand before and after it, nothing else.
+_COMMENTS = r"(<!--(?s:.*?)-->\s*)*"
+_ROOT = rf"^\s*(<\?xml[^>]*\?>\s*)?{_COMMENTS}<dbs(\s[^>]*)?"
+_ROOT_IS_DBS = rf"{_ROOT}(/>\s*{_COMMENTS}\z|>(?s:.*)</dbs\s*>\s*{_COMMENTS}\z)"
 
 
 def record_schema(fields: list[str], with_styurls: bool = False) -> T.StructType:
@@ -71,8 +59,7 @@ def well_formed_dbs(body: Column, parsed: Column) -> Column:
     """True when the body parsed cleanly and its root element is ``<dbs>``."""
     return (body.isNotNull()
             & parsed["_corrupt_record"].isNull()
-            & body.rlike(_ROOT_IS_DBS)
-            & F.rtrim(body).endswith(">"))
+            & body.rlike(_ROOT_IS_DBS))
 
 
 def fetch_status(http_status: Column, body: Column, parsed: Column) -> Column:

@@ -147,10 +147,13 @@ def trend_copies_stream(lines: DataFrame) -> DataFrame:
 
 def _replace_file_rows(cur: DataFrame, upd: DataFrame) -> DataFrame:
     # A newer copy of a file replaces the stored copy; an older one is ignored.
+    # Lines of one copy may arrive in several batches and are put together.
     both = cur.unionByName(upd)
     latest = both.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
     return both.join(latest, ["file_name", "delivered_at"], "left_semi") \
-        .dropDuplicates(["file_name", "delivered_at"])
+        .groupBy("file_name", "delivered_at").agg(
+            F.max("event_time").alias("event_time"), F.first("list_code").alias("list_code"),
+            F.array_distinct(F.flatten(F.collect_list("recs"))).alias("recs")).select(cur.columns)
 
 
 def trend_stream_daily(spark: SparkSession, data_dir: str, root: str | None = None,

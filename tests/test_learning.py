@@ -92,3 +92,8 @@ def test_catalogue_fetch_rounds_and_restart(spark, tmp_dir):
     assert got == {"PF1": 200, "PF2": 200, "PF3": 200, "PF4": 404, "PF5": 200}
     again = fetch_details(spark, landed, base, f"{tmp_dir}/land", landed_before=first, **args)
     assert [r.mt20id for r in again.collect()] == ["PF4"]
+    # Page 2 fails; the page after it is still landed.
+    holed = publish_as_service(pages.where("cpage != 2"), docs, f"{tmp_dir}/holed")
+    landed = fetch_listing_rounds(spark, pages.select("run_date"), holed, f"{tmp_dir}/land2",
+                                  rows=2, **args)
+    assert {r.cpage: r.http_status for r in landed.collect()} == {1: 200, 2: 404, 3: 200}
