@@ -45,17 +45,20 @@ def cover_tree(x: np.ndarray) -> tuple[np.ndarray, tuple]:
             order.append(rows)
             away = np.linalg.norm(x[rows] - x[rows[0]], axis=1).max()
             return first, first + len(rows), float(away), ()
-        children, away, rest = [], 0.0, rows
-        center = x[rows[0]]
+        dot = x[rows] @ x[rows].T
+        away = float(np.sqrt(max(0.0, 2 - 2 * dot[0].min()))) + SLACK
+        children, rest = [], np.arange(len(rows))
         while len(rest):
-            far = np.linalg.norm(x[rest] - x[rest[0]], axis=1)
-            own = rest[far <= reach]
-            away = max(away, float(np.linalg.norm(x[own] - center, axis=1).max()))
-            rest = rest[far > reach]
-            children.append(node(own, reach / 2))
+            near = dot[rest[0], rest] >= 1 - reach * reach / 2
+            near[0] = True
+            own, rest = rows[rest[near]], rest[~near]
+            children.append((own, reach / 2))
+        del dot
+        children = [node(*c) for c in children]
         return (first, first + len(rows), away, tuple(children)) if len(children) > 1 else children[0]
 
-    root = node(np.arange(len(x)), 1.0)
+    # Two nodes of a larger radius can't be told apart from close ones on the sphere.
+    root = node(np.arange(len(x)), 0.5)
     return np.concatenate(order), root
 
 
@@ -76,16 +79,20 @@ def close_pairs(a: np.ndarray, tree_a: tuple, b: np.ndarray, tree_b: tuple, cosi
         some_p, some_q = p[3] or (p,), q[3] or (q,)
         at_p, at_q = (np.array([n[0] for n in some]) for some in (some_p, some_q))
         dot = a[at_p] @ b[at_q].T
-        far = np.sqrt(np.maximum(0, 2 - 2 * dot))
-        reach = np.add.outer([n[2] for n in some_p], [n[2] for n in some_q])
+        reach_p, reach_q = (np.array([n[2] for n in some]) for some in (some_p, some_q))
+        # First by the largest radii, which is one comparison for each pair of nodes.
+        most = limit + reach_p.max() + reach_q.max() + SLACK
+        i, j = np.nonzero(dot >= 1 - most * most / 2)
+        far, reach = np.sqrt(np.maximum(0, 2 - 2 * dot[i, j])), reach_p[i] + reach_q[j]
         open_ = far <= limit + reach + SLACK
         if one:
-            open_ &= np.tri(len(some_p), dtype=bool).T
-        for i, j in zip(*np.nonzero(open_)):
+            open_ &= i <= j
+        del dot
+        for i, j, far, reach in zip(*(v[open_].tolist() for v in (i, j, far, reach))):
             p, q = some_p[i], some_q[j]
             (p0, p1), (q0, q1) = p[:2], q[:2]
             itself = same and p0 == q0 and p1 == q1
-            if far[i, j] + reach[i, j] <= limit - SLACK:
+            if far + reach <= limit - SLACK:
                 near_a[p0:p1] += sum_b[q1] - sum_b[q0]
                 if itself:
                     near_a[p0:p1] -= weight_a[p0:p1]
