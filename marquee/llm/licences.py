@@ -102,6 +102,7 @@ class NoticeIndex:
         self.names = [n for n, texts in notices.items() for _ in texts]
         w = words([t.encode().translate(_PLAIN) for texts in notices.values() for t in texts], True)
         self.keys = [k.tolist() for k in np.split(w.key, w.first[1:-1])]
+        self.sets = [set(k) for k in self.keys]
         # All of a notice's n-grams: a text may keep another one of a window's.
         start, gram = windows(w.key, w.first, GRAM)
         who = owners(w.first)[start]
@@ -127,6 +128,9 @@ class NoticeIndex:
                 keys = self.keys[notice]
                 skip = max(0, shift - 2 * BAND)
                 part = w.key[a + skip:min(w.first[t + 1], a + shift + len(keys) + 2 * BAND)].tolist()
+                # Common word pairs hit everywhere; most words must be there to align.
+                if len(self.sets[notice].difference(part)) > (1 - self.coverage) * len(keys):
+                    continue
                 matches, begin, end = align(keys, part, shift - skip)
                 if matches >= self.coverage * len(keys):
                     found.append((matches, matches / len(keys), a + skip + begin,
