@@ -42,6 +42,13 @@ def _distinct(who, term, count):
     return pair // count, pair % count
 
 
+def _sample_terms(sample: list[tuple[bytes, int]], size: int = 100):
+    """``(text number, bucket)`` of the distinct terms, some texts at a time."""
+    for i in range(0, len(sample), size):
+        who, term = _distinct(*_terms([t for t, _ in sample[i:i + size]]), BUCKETS)
+        yield who + i, term
+
+
 class FactorizationMachine:
     """``score = bias + sum of weights + sum over pairs of products of vectors``."""
 
@@ -50,21 +57,22 @@ class FactorizationMachine:
         y = np.array([label for _, label in sample], dtype=float)
         base = (y.sum() + 0.5) / (len(y) + 1)
         self.bias = float(np.log(base / (1 - base)))
-        found = [np.zeros((2, 0), dtype=np.int64)]
-        for i in range(0, len(sample), 500):
-            who, term = _distinct(*_terms([t for t, _ in sample[i:i + 500]]), BUCKETS)
-            found.append(np.stack((who + i, term)))
-        who, term = np.concatenate(found, axis=1)
-        seen = np.bincount(term, minlength=BUCKETS)
-        toxic = np.bincount(term, y[who], minlength=BUCKETS)
+        # Two passes over the texts: only terms that get weights are held for all of them.
+        seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for who, term in _sample_terms(sample):
+            seen += np.bincount(term, minlength=BUCKETS)
+            toxic += np.bincount(term, y[who], minlength=BUCKETS)
         sign = (toxic - seen * base) / np.sqrt(np.maximum(seen, 1) * base * (1 - base))
         kept = np.flatnonzero((seen >= 3) & (np.abs(sign) > 4))
         self.row = np.full(BUCKETS, -1, dtype=np.int32)
         self.row[kept] = np.arange(len(kept))
         self.weight = np.zeros(len(kept))
         self.vector = np.random.default_rng(7).normal(0, 0.02, (FACTORS, len(kept)))
-        known = self.row[term] >= 0
-        who, term = who[known], self.row[term[known]]
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for who, term in _sample_terms(sample):
+            known = self.row[term] >= 0
+            found.append(np.stack((who[known], self.row[term[known]])))
+        who, term = np.concatenate(found, axis=1)
         speed = [1e-8, np.full(len(kept), 1e-8), np.full(self.vector.shape, 1e-8)]
         for _ in range(steps if len(kept) else 0):
             score, total = self._score(who, term, len(y))
