@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.llm.jaccard import similar_groups
 from marquee.llm.labelled import held_out
 from marquee.llm.leaks import with_leaks
-from marquee.llm.pieces import with_piece_ids, with_piece_text
+from marquee.llm.pieces import with_pieces
 from marquee.llm.repeats import remove_repeats
 from marquee.llm.toxicity import with_toxicity
 from marquee.session import scratch_path
@@ -57,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    rows = with_piece_text(with_piece_ids(docs, model), model)
+    rows = with_pieces(docs, model)
     return rows.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_tokens"),
                        "piece_ids", "piece_text")
 

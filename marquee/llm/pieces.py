@@ -16,6 +16,7 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Sequence
 from types import ModuleType
 
 import ahocorasick
@@ -200,7 +201,7 @@ class PieceTable(dict):
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The text of ids: bytes that are no UTF-8 become U+FFFD each, and the
         space that encoding puts first goes."""
         data = b"".join(map(self.text.__getitem__, ids))
@@ -232,6 +233,11 @@ def _ship(df: DataFrame, model: str) -> str:
     return os.path.basename(model)
 
 
+def _lists(ids: list[bytes]) -> pa.Array:
+    at = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
 def with_piece_ids(docs: DataFrame, model: str, text: str = "text",
                    into: str = "piece_ids") -> DataFrame:
     """Add the ids of each whole text as an array of ints, without begin or end ids.
@@ -243,13 +249,32 @@ def with_piece_ids(docs: DataFrame, model: str, text: str = "text",
 
     def task(texts: list[bytes | None]) -> pa.Array:
         table = _table(name)
-        ids = [table.encode(t) for t in texts]
-        at = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(at), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return _lists([table.encode(t) for t in texts])
 
     return docs.withColumn(into, text_function(task, pa.list_(pa.int32()), "array<int>")(text))
 
 
+def with_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "piece_ids",
+                decoded: str = "piece_text") -> DataFrame:
+    """Add the ids of each whole text, and the text that these ids decode to.
+
+    The same as :func:`with_piece_ids` and :func:`with_piece_text` in turn, but one
+    Python worker does both, so a core holds one table instead of two.
+    """
+    name = _ship(docs, model)
+
+    def task(texts: list[bytes | None]) -> pa.Array:
+        table = _table(name)
+        packed = [table.encode(t) for t in texts]
+        back = pa.array([table.decode(array("i", i)) for i in packed], pa.string())
+        return pa.StructArray.from_arrays([_lists(packed), back], ["ids", "text"])
+
+    both = text_function(task, pa.struct([("ids", pa.list_(pa.int32())), ("text", pa.string())]),
+                         "struct<ids: array<int>, text: string>")
+    return docs.withColumn(ids, both(text)).withColumns(
+        {decoded: F.col(ids)["text"], ids: F.col(ids)["ids"]})
+
+
 def with_piece_text(rows: DataFrame, model: str, ids: str = "piece_ids",
                     into: str = "piece_text") -> DataFrame:
     """Add the text that an array of ids stands for; a null array gives an empty text."""
@@ -270,7 +295,7 @@ def document_pieces(spark, data_dir: str, model: str | None = None) -> DataFrame
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    rows = with_piece_text(with_piece_ids(docs, model), model)
+    rows = with_pieces(docs, model)
     return rows.select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256)

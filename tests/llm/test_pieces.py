@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from marquee.llm.pieces import PieceTable, document_pieces, with_piece_ids, with_piece_text
+from marquee.llm.pieces import (PieceTable, document_pieces, with_piece_ids, with_piece_text,
+                                with_pieces)
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -49,7 +50,8 @@ def test_odd_rows(spark):
     got = with_piece_text(with_piece_ids(docs, MODEL), MODEL).collect()
     assert [x.piece_text for x in got] == [t or "" for _, t in rows]
     assert [len(x.piece_ids) for x in got][:2] == [0, 0]
-    assert with_piece_ids(docs.limit(0), MODEL).count() == 0
+    assert with_pieces(docs, MODEL).collect() == got
+    assert with_pieces(docs.limit(0), MODEL).count() == 0
 
 
 def test_landed_documents(spark, data_root, library):
