@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,19 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
             .where(F.col("n") > 1))
 
 
+def row_faults(columns: Sequence[str], contract: TableContract) -> Column:
+    """A row's own violations as an array of ``struct<kind, column_name>``."""
+    def fault(kind: str, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("column_name"))
+
+    checks = [F.when(F.col(c).isNull(), fault("null", c)) for c in contract.required]
+    if contract.max_length is not None:
+        checks += [F.when(F.length(c) > contract.max_length, fault("too_long", c))
+                   for c in contract.string_columns() if c in columns]
+    return F.filter(F.array(*checks).cast("array<struct<kind: string, column_name: string>>"),
+                    lambda x: x.isNotNull())
+
+
 def violations(df: DataFrame, contract: TableContract,
                table_name: str | None = None) -> DataFrame:
     """Every contract violation of ``df`` as rows of ``VIOLATION_SCHEMA``.
@@ -62,22 +75,9 @@ def violations(df: DataFrame, contract: TableContract,
             .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("kind"),
                     F.lit(None).cast("string").alias("column_name"),
                     _key_text(key).alias("key_text"), F.col("n").cast("bigint")))
-    checks = []
-    for c in contract.required:
-        checks.append(F.when(F.col(c).isNull(), F.struct(
-            F.lit("null").alias("kind"), F.lit(c).alias("column_name"))))
-    if contract.max_length is not None:
-        for c in contract.string_columns():
-            if c in df.columns:
-                checks.append(F.when(F.length(c) > contract.max_length, F.struct(
-                    F.lit("too_long").alias("kind"), F.lit(c).alias("column_name"))))
-    if not checks:
-        return dups
     rows = (df.select(_key_text(key).alias("key_text"),
-                      F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("v"))
-            .where(F.size("v") > 0)
-            .select(F.lit(name).alias("table_name"), F.explode("v").alias("v"), "key_text")
-            .select("table_name", "v.kind", "v.column_name", "key_text",
+                      F.explode(row_faults(df.columns, contract)).alias("v"))
+            .select(F.lit(name).alias("table_name"), "v.kind", "v.column_name", "key_text",
                     F.lit(1).cast("bigint").alias("n")))
     return dups.unionByName(rows)
 

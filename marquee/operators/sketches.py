@@ -1,47 +1,12 @@
-"""Approximate heavy hitters with mergeable Misra-Gries summaries.
-
-Each task folds its Arrow batches into a summary of at most ``k`` counters
-(``mapInPandas``); summaries merge by adding counters and subtracting the
-``(k+1)``-th largest.  A counter underestimates an item's count by at most
-``N / (k + 1)``, so no item is counted exactly across the whole table and
-the state per task is bounded by ``k``.
-"""
+"""Approximate heavy hitters from a frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import shared_dir
-from marquee.shipping import by_value
-
-by_value(__name__)
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    out = counts - cut
-    return out[out > 0]
-
-
-def _summaries(column: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for b in batches:
-            vals = b[column].dropna()
-            seen += len(vals)
-            summary = _prune(summary.add(vals.value_counts(), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype(str), "c": summary.values.astype("int64"),
-                            "n": [seen] * len(summary)})
-        yield pd.DataFrame({"item": [None], "c": [0], "n": [seen]})
-    return run
-
 
 def heavy_hitters(df: DataFrame, column: str, report: float = 0.01,
                   error: float = 0.0025) -> DataFrame:
@@ -50,16 +15,10 @@ def heavy_hitters(df: DataFrame, column: str, report: float = 0.01,
     Every item above ``report`` of the rows is returned; returned items are
     above ``report - 2*error``; ``count`` is within ``error`` of the truth
     (all as fractions of the non-null count N).  Output ``(item, count)``.
+    Each task keeps a sketch of ``4 / error`` items at most.
     """
-    k = int(1 / error)
-    shared_dir(df.sparkSession)
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summaries(column, k), "item string, c bigint, n bigint").checkpoint()
-    n_total = parts.where(F.col("item").isNull()).agg(F.sum("n")).first()[0] or 0
-    merged = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("c").alias("c"))
-    cut_row = merged.orderBy(F.col("c").desc()).offset(k).limit(1).collect()
-    cut = cut_row[0]["c"] if cut_row else 0
-    est = merged.select("item", (F.col("c") - F.lit(cut)).alias("c")).where(F.col("c") > 0)
-    bound = n_total / (k + 1)
-    return (est.where(F.col("c") >= F.lit((report * n_total) - bound))
-            .select("item", F.round(F.col("c") + F.lit(bound / 2)).cast("bigint").alias("count")))
+    most, tracked = math.ceil(1 / (report - 2 * error)), math.ceil(4 / error)
+    found = df.select(F.col(column).cast("string").alias("item")).where("item is not null").agg(
+        F.count("item").alias("n"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top"))
+            .where(F.col("count") >= (report - error) * F.col("n")).select("item", "count"))

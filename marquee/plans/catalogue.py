@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from marquee.functions.parse import min_age_months, price_parts, runtime_minutes
 from marquee.functions.text import normalise_title, split_cast_clean
 from marquee.operators.intervals import explode_days, explode_months, overlapping_pairs
-from marquee.operators.pairs import co_occurrence_pairs, top_k_per_key
+from marquee.operators.pairs import top_k_per_key
 from marquee.operators.similarity import similar_pairs
-from marquee.plans.details import current_shows, detail_parse, good_details, show_names
+from marquee.plans.details import current_shows, detail_parse, good_details
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +44,14 @@ def performer_show_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def performer_pairs_of(shows: DataFrame, k: int = 2) -> DataFrame:
     """Unordered performer pairs sharing at least ``k`` current shows.
 
-    A performer in fewer than ``k`` shows cannot be in such a pair, so
-    those names are dropped before pairs are formed.
+    Pairs are formed inside each show's cast list, so only their counts are shuffled.
     """
-    names = show_names(shows)
-    if k > 1:
-        busy = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-        names = names.join(busy.select("name"), "name", "left_semi")
-    pairs = co_occurrence_pairs(names, group="mt20id", item="name")
-    return pairs.where(F.col("shared") >= k).select(
-        F.col("item_a").alias("name_a"), F.col("item_b").alias("name_b"), "shared")
+    casts = shows.select(F.array_distinct(split_cast_clean(F.col("prfcast"))).alias("names"))
+    pairs = casts.select("names", F.explode("names").alias("name_a")).select(
+        "name_a", F.explode(F.filter("names", lambda name: name > F.col("name_a")))
+        .alias("name_b"))
+    return (pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= k))
 
 
 def performer_pairs(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:

@@ -71,22 +71,18 @@ def fetch_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """Per run: listed ids versus ids that got a good detail document."""
-    recs = records_of(pages)
-    listed_n = recs.groupBy("run_date").agg(F.count(F.lit(1)).alias("records"))
-    listed = recs.select("run_date", F.col("mt20id").alias("id")).distinct() \
-        .withColumn("l", F.lit(True))
+    listed = (records_of(pages).groupBy("run_date", F.col("mt20id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("l")))
     detailed = (parse_details(docs).where(F.col("status") == "ok")
                 .select("run_date", F.col("doc_mt20id").alias("id")).distinct()
                 .withColumn("d", F.lit(True)))
     j = listed.join(detailed, ["run_date", "id"], "full")
     l, d = F.col("l").isNotNull(), F.col("d").isNotNull()
-    g = j.groupBy("run_date").agg(
+    return j.groupBy("run_date").agg(
         F.count(F.when(l, 1)).alias("listed"), F.count(F.when(d, 1)).alias("detailed"),
         F.count(F.when(l & d, 1)).alias("both"), F.count(F.when(l & ~d, 1)).alias("listed_only"),
-        F.count(F.when(d & ~l, 1)).alias("detail_only"))
-    return (g.join(listed_n, "run_date", "left")
-            .select("run_date", "listed", "detailed", "both", "listed_only", "detail_only",
-                    (F.coalesce(F.col("records"), F.lit(0)) - F.col("listed")).alias("listing_dupes")))
+        F.count(F.when(d & ~l, 1)).alias("detail_only"),
+        F.coalesce(F.sum(F.col("l") - 1), F.lit(0)).alias("listing_dupes"))
 
 
 def listing_detail_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import split_cast_clean
 from marquee.operators.graph import co_membership_pagerank, connected_components
 from marquee.operators.sketches import heavy_hitters
-from marquee.plans.details import (cast_tokens, current_shows, detail_parse, good_details,
-                                   show_names)
+from marquee.plans.details import current_shows, detail_parse, good_details, show_names
 
 
 def _incidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +28,10 @@ def performer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performers_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct performers per fetch month and genre (HyperLogLog++)."""
-    parsed = detail_parse(spark, data_dir)
-    names = cast_tokens(parsed, clean=True).select("fetch_id", "name")
-    docs = good_details(parsed).select("fetch_id", F.date_format("fetched_at", "yyyyMM")
-                                       .alias("month"), "genrenm")
-    return (names.join(docs, "fetch_id").groupBy("month", "genrenm")
+    names = good_details(detail_parse(spark, data_dir)).select(
+        F.date_format("fetched_at", "yyyyMM").alias("month"), "genrenm",
+        F.explode(split_cast_clean(F.col("prfcast"))).alias("name"))
+    return (names.groupBy("month", "genrenm")
             .agg(F.approx_count_distinct("name", 0.004).alias("performers")))
 
 

@@ -150,6 +150,17 @@ def test_contract_violations(spark):
                    ("too_long", "s", "1", 1)]
 
 
+def test_show_detail_violations_count_within_a_run(spark):
+    from marquee.plans.catalogue_job import DETAIL_COLUMNS, _per_run_violations
+    ids = [("r1", "A", "x"), ("r1", "A", "y" * 256), ("r2", "A", "x"), ("r2", None, "x")]
+    rows = spark.createDataFrame(ids, "run_date string, mt20id string, prfnm string").selectExpr(
+        "run_date", "mt20id", "prfnm",
+        *(f"'' as {c}" for c in DETAIL_COLUMNS if c not in ("mt20id", "prfnm")))
+    got = sorted((r.kind, r.column_name, r.key_text, r.n) for r in _per_run_violations(rows).collect())
+    assert got == [("duplicate_key", None, "A", 2), ("null", "mt20id", "", 1),
+                   ("too_long", "prfnm", "A", 1)]
+
+
 def test_top_rank_per_group_matches_plain_rank(spark):
     from marquee.operators.pairs import top_rank_per_group
     rnd = random.Random(5)
