@@ -34,15 +34,53 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset(["hr"])
 #: What an element's name or its class, id and role say about its content.
 _MAIN = frozenset(["article", "main"])
+_WHOLE = frozenset(["html", "body"])
 _ASIDE = frozenset(["nav", "menu", "footer", "aside", "form", "dialog", "header"])
-_ASIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|"""
-    r"comments?|cookies?|disclaimer|footer|header|masthead|menu|nav\w*|newsletter|notices?|popup|"
-    r"promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?![a-z])", re.I)
+#: They count as whole names only: "has-sidebar" tells of a page with a sidebar.
+_WORD = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|header|"
+         r"masthead|menu|nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*|related|replies|"
+         r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)")
+_ASIDE_NAME = re.compile(
+    rf"(?:(?:site|main|top)[-_])?{_WORD}(?:[-_]{_WORD})*"
+    r"(?:[-_](?:area|articles|bar|box|buttons?|form|icons?|links?|list|posts|section|slot))?"
+    r"(?:[-_]?\d+)?", re.I)
+_HEADER_NAME = re.compile(r"(?:(?:site|main|top)[-_])?(?:header|masthead)(?:[-_]?\d+)?", re.I)
+_TITLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]header", re.I)
+_REPLY_NAME = re.compile(r"(?:comments?|replies)(?:[-_].*)?", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 #: Weights of the classifier, and of the edges between neighbours and siblings.
 PLACE, LINKS, LENGTH, BIAS = 5.0, 4.0, 0.5, -1.0
 NEAR, SIBLING = 0.3, 0.4
+REPLIES = -2
+
+
+def element_names(attributes: str) -> list[str]:
+    """The single names in an element's class, id and role."""
+    return [name for a in _ATTRIBUTE.finditer(attributes) if a[1].lower() in ("class", "id", "role")
+            for name in (a[2] or a[3] or a[4] or "").split()]
+
+
+def element_place(element: str, attributes: str, around: int) -> int:
+    """Place of an element's content, given the place ``around`` it.
+
+    1 is content, -1 is not, 0 is unknown.  REPLIES is not content either, nor are
+    the articles in it that are named comments.
+    """
+    if element in _WHOLE:
+        return around
+    names = element_names(attributes) if attributes else []
+    if element in _MAIN:
+        return REPLIES if around == REPLIES and any(map(_REPLY_NAME.fullmatch, names)) else 1
+    aside = [n for n in names if _ASIDE_NAME.fullmatch(n)]
+    if any(map(_REPLY_NAME.fullmatch, aside)):
+        return REPLIES
+    # An article's own header has its title.
+    if around == 1:
+        aside = [n for n in aside if not _HEADER_NAME.fullmatch(n)]
+    own = element == "header" and (around == 1 or any(map(_TITLE_NAME.fullmatch, names)))
+    if aside or element in _ASIDE and not own:
+        return min(around, -1)
+    return around
 
 
 def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
@@ -61,7 +99,7 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
             text = html.unescape(text)
         text = " ".join(text.split())
         if text:
-            out.append((text, stack[-1][1], min(1.0, linked / len(text)), stack[-1][2]))
+            out.append((text, max(-1, stack[-1][1]), min(1.0, linked / len(text)), stack[-1][2]))
         held.clear()
         linked = 0
 
@@ -89,13 +127,7 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
             elif name not in _EMPTY:
                 if stack[-1][0] == "p":
                     stack.pop()
-                place = stack[-1][1]
-                if m[4] and _ASIDE_NAMES.search(m[4]):
-                    place = -1
-                elif name in _MAIN:
-                    place = 1
-                elif name in _ASIDE and not (name == "header" and place == 1):
-                    place = -1
+                place = element_place(name, m[4], stack[-1][1])
                 # A paragraph's neighbours are those of the element around it.
                 parents += 1
                 stack.append((name, place, stack[-1][2] if name == "p" or name[0] == "h" and

@@ -42,6 +42,27 @@ def test_parts_of_a_page(spark):
     assert [x.text for x in got][:3] == [text, "", ""] and got[5].text.count("word") == 20_000
 
 
+def test_names_that_only_mention_other_parts():
+    title, text = "A title", "Some sentences of the article, long enough to be told from a label."
+    body = f"<h1>{title}</h1><p>{text}</p><p>{text}</p>"
+    kept = "\n".join([title, text, text])
+    for page in (f'<article class="post has-comments">{body}</article>',
+                 f'<article class="comments" id=search>{body}</article>',
+                 f'<html class="nav"><body class="has-sidebar sidebar">{body}</body></html>',
+                 f'<body><div class="with-sidebar no-header" title="class=sidebar">{body}</div>',
+                 f'<main id="search"><div data-id="menu" class="navy">{body}</div></main>'):
+        assert main_text(page) == kept, page
+    for header in ('header class="entry-header"', 'header class="header"', 'div class="site-header"'):
+        head = f"<{header}><h1>{title}</h1></{header.split()[0]}>"
+        assert main_text(f"<article>{head}<p>{text}</p><p>{text}</p></article>") == kept, header
+    head = f'<header class="entry-header"><h1>{title}</h1></header>'
+    assert main_text(f"<div>{head}<p>{text}</p><p>{text}</p></div>") == kept
+    for name in ("sidebar", "site-header", "x related-posts", "cookie_notice", "widget-2", "comment-list"):
+        assert main_text(f'{body}<div class="{name}"><p>{text} No.</p></div>') == kept, name
+    reply = f'<li class="comment even"><article class="comment-body"><p>{text} No.</p></article></li>'
+    assert main_text(f'<article>{body}</article><ol class="comment-list">{reply}</ol>') == kept
+
+
 def test_landed_pages_keep_their_article(spark, data_root):
     pages = {x.page_id: x.html for x in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
     got = page_texts(spark, f"{data_root}/sf0.01").collect()
