@@ -1,6 +1,6 @@
 """Licence notices with their spans, in made-up and landed texts."""
 
-from marquee.llm.licences import NOTICES, document_licenses, with_licenses
+from marquee.llm.licences import NOTICES, document_licenses, whole_notices, with_licenses
 
 
 def test_spans_and_changed_notices(spark):
@@ -19,6 +19,32 @@ def test_spans_and_changed_notices(spark):
     assert with_licenses(frame.limit(0)).count() == 0
 
 
+def test_versions_variants_and_whole_texts(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms "
+           "of the GNU {} as published by the Free Software Foundation; either version {} of the "
+           "License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons {} License."
+    cases = [(gnu.format("General Public License", "2"), ["GPL-2.0"]),
+             (gnu.format("General Public License", "3"), ["GPL-3.0"]),
+             (gnu.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+             (gnu.format("Affero General Public License", "3"), ["AGPL-3.0"]),
+             (gnu.format("General Public License", "7"), []),
+             (cc.format("Attribution 4.0 International"), ["CC-BY-4.0"]),
+             (cc.format("Attribution-NonCommercial 4.0 International"), ["CC-BY-NC-4.0"]),
+             (cc.format("Attribution-Share Alike 3.0 Unported"), ["CC-BY-SA-3.0"]),
+             (cc.format("Attribution-Sampling 4.0 International"), [])]
+    whole = whole_notices()
+    cases += [(f"Some words. {t}\nMore words.", [n]) for n, t in whole.items()]
+    mit = whole["MIT"].replace("AUTHORS OR COPYRIGHT HOLDERS", "WRITERS")
+    cases += [(f"{mit} and {whole['ISC']} and {mit}", ["MIT", "ISC", "MIT"])]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, text string")
+    got = with_licenses(frame).orderBy("i").collect()
+    for x, (text, want) in zip(got, cases):
+        assert [f.license for f in x.licenses] == want, text[:300]
+    for x, text in zip(got[9:], whole.values()):
+        assert x.licenses[0].to_char - x.licenses[0].from_char > 0.95 * len(text.strip())
+
+
 def test_every_landed_notice_is_found(spark, data_root):
     lines = {t: name for name, texts in NOTICES.items() for t in texts}
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").collect()
