@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from marquee.llm.words import text_function
 from marquee.shipping import by_value
 
-#: Elements whose content is never text of the page.
-_SKIPPED = "script|style|title|template|noscript|svg|iframe|object|select|button|textarea"
+#: Elements whose content is never text of the page.  What the first ones hold is not
+#: markup, so it goes on to their end tag or the end of the page.
+_RAW = "script|style|title|textarea"
+_SKIPPED = frozenset(["template", "noscript", "svg", "iframe", "object", "select", "button"])
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])(?!\s*/>).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset "
@@ -83,6 +85,21 @@ def element_place(element: str, attributes: str, around: int) -> int:
     return around
 
 
+def skipped_parts(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each skipped element ends, by its start.  One that closes itself or is
+    never closed has no content, and is left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in _SKIPPED}
+    for m in tokens:
+        if m[3] and (starts := opened.get(m[3].lower())) is not None:
+            if not m[2]:
+                if not m[4].endswith("/"):
+                    starts.append(m.start())
+            elif starts:
+                ends[starts.pop()] = m.end()
+    return ends
+
+
 def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
     """``(text, place, link share, parent number)`` of each block, in page order.
 
@@ -103,12 +120,16 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
         held.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    skipped = skipped_parts(tokens)
+    for m in tokens:
+        if m.start() < at:
+            continue
         if m.start() > at:
             held.append(page[at:m.start()])
             if in_link:
                 linked += m.start() - at
-        at = m.end()
+        at = skipped.get(m.start(), m.end())
         name = m[3]
         if not name:
             continue

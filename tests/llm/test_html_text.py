@@ -63,6 +63,17 @@ def test_names_that_only_mention_other_parts():
     assert main_text(f'<article>{body}</article><ol class="comment-list">{reply}</ol>') == kept
 
 
+def test_elements_without_an_end_hide_nothing():
+    text = "Some sentences of the article, long enough to be told from a label."
+    for tag in ('<svg class="icon"/>', "<svg/>", "<svg><title/><path d='M0'/></svg>", "<button>",
+                "<select name=x>", "<object data=x>", "<iframe src='x'/>", "<noscript>", "<template>",
+                "<svg><svg><text>No</text></svg><text>No</text></svg>", "<button>No</button>"):
+        page = f"<article><p>{text}</p>{tag}<p>{text}</p><button>No</button><p>{text}</p></article>"
+        assert main_text(page) == "\n".join([text] * 3), tag
+    for tag in ("script", "style", "title", "textarea"):
+        assert main_text(f"<article><p>{text}</p><{tag}><p>{text}</p></article>") == text, tag
+
+
 def test_landed_pages_keep_their_article(spark, data_root):
     pages = {x.page_id: x.html for x in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
     got = page_texts(spark, f"{data_root}/sf0.01").collect()
