@@ -97,3 +97,35 @@ def test_catalogue_fetch_rounds_and_restart(spark, tmp_dir):
     landed = fetch_listing_rounds(spark, pages.select("run_date"), holed, f"{tmp_dir}/land2",
                                   rows=2, **args)
     assert {r.cpage: r.http_status for r in landed.collect()} == {1: 200, 2: 404, 3: 200}
+
+
+def test_listing_goes_on_after_failed_pages(spark, tmp_dir):
+    import datetime as dt
+
+    from marquee.plans.fetch_remote import fetch_listing_rounds, publish_as_service
+
+    # Made-up landed responses for the test: five full pages of one and an empty one.
+    pages = spark.createDataFrame(
+        [(i, "R1", i, 1, dt.datetime(2024, 1, 1, 2), 200,
+          f"<dbs><db><mt20id>PF{i}</mt20id></db></dbs>" if i < 6 else "<dbs></dbs>")
+         for i in range(1, 7)],
+        "page_id bigint, run_date string, cpage int, rows_requested int, "
+        "fetched_at timestamp_ntz, http_status int, body string")
+    docs = spark.createDataFrame([], "fetch_id bigint, run_date string, mt20id string, "
+                                     "fetched_at timestamp_ntz, http_status int, body string")
+    whole = publish_as_service(pages, docs, f"{tmp_dir}/whole")
+    holed = publish_as_service(pages.where("cpage not in (2, 3, 4)"), docs, f"{tmp_dir}/holed")
+
+    def ask(base, before=None):
+        got = fetch_listing_rounds(spark, pages, base, f"{tmp_dir}/land", rows=1, partitions=2,
+                                   retries=0, landed_before=before)
+        return got, {r.cpage: r.http_status for r in got.collect()}
+
+    first, status = ask(holed)
+    assert status == {1: 200, 2: 404, 3: 404, 4: 404}
+    assert ask(whole, first)[1] == {2: 200, 3: 200, 4: 200, 5: 200, 6: 200}
+    second, status = ask(holed, first)
+    assert status == {2: 404, 3: 404, 4: 404, 5: 200, 6: 200}
+    third, status = ask(whole, first.unionByName(second))
+    assert status == {2: 200, 3: 200, 4: 200}
+    assert ask(whole, first.unionByName(second).unionByName(third))[1] == {}
