@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.jaccard import shingle_sets
 from marquee.llm.words import text_function, windows, words
-from marquee.shipping import by_value
+from marquee.shipping import by_value, share
 
 U = np.uint64
 FOUND = "array<struct<item_id: long, n_found: int, n_shingles: int>>"
@@ -108,7 +108,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     """
     found = []
     for ids, texts in _item_blocks(items, item_id, item_text, block_chars):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts, size, percent))
+        index = share(docs.sparkSession, ItemIndex(ids, texts, size, percent))
 
         found.append(text_function(lambda texts, index=index: index.value.search(texts),
                                    _FOUND, FOUND)(text))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import owners, text_function, windows, words
-from marquee.shipping import by_value
+from marquee.shipping import by_value, share
 
 #: Common notices by SPDX-like names.
 NOTICES = {
@@ -309,7 +309,7 @@ def with_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
         whole = whole_notices()
         notices = {n: NOTICES.get(n, []) + ([whole[n]] if n in whole else [])
                    for n in {**NOTICES, **whole}}
-    index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, coverage))
+    index = share(docs.sparkSession, NoticeIndex(notices, coverage))
     return docs.withColumn(into, text_function(lambda texts: index.value.scan(texts),
                                                _FOUND, FOUND)(text))
 

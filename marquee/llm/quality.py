@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.labelled import held_out, labelled_sample
 from marquee.llm.words import text_function
-from marquee.shipping import by_value
+from marquee.shipping import by_value, share
 
 LEVEL, DICTIONARY = 3, 112_640
 
@@ -81,7 +81,7 @@ def with_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, label:
     ``labels`` marks.  Whole texts are scored; null and blank texts score 0.
     """
     rows = labelled_sample(labelled, labels, label, sample, doc_id, text)
-    model = docs.sparkSession.sparkContext.broadcast(CompressionClassifier(rows))
+    model = share(docs.sparkSession, CompressionClassifier(rows))
     return docs.withColumn(into, text_function(lambda texts: model.value.predict(texts),
                                                pa.float64(), "double")(text))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.labelled import held_out, labelled_sample
 from marquee.llm.words import mix, owners, text_function, words
-from marquee.shipping import by_value
+from marquee.shipping import by_value, share
 
 U = np.uint64
 #: Hash buckets, bytes of a word's beginning, factors of a term.
@@ -114,7 +114,7 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, label
     share of toxic rows in the sample, without labels one half.
     """
     machine = FactorizationMachine(labelled_sample(labelled, labels, label, sample, doc_id, text))
-    machine = docs.sparkSession.sparkContext.broadcast(machine)
+    machine = share(docs.sparkSession, machine)
     return docs.withColumn(into, text_function(lambda texts: machine.value.predict(texts),
                                                pa.float64(), "double")(text))
 
