@@ -29,6 +29,11 @@ def load_stamp(pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(F.current_timestamp(), pattern)
 
 
+def local_time(moment: dt.datetime) -> Column:
+    """A wall-clock time without zone, as the feeds' landing times are."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def horizon(as_of: dt.date, months: int = 3) -> dt.date:
     """``as_of`` plus calendar months, the day clamped to the month's end."""
     y, m = divmod(as_of.month - 1 + months, 12)
