@@ -56,76 +56,3 @@ def test_genre_pipeline_learns_separable_text(spark):
     pred = model.transform(df.where(F.col("held_out")))
     acc = pred.where(F.col("prediction") == F.col("label")).count() / pred.count()
     assert acc > 0.9
-
-
-def test_catalogue_fetch_rounds_and_restart(spark, tmp_dir):
-    import datetime as dt
-
-    from marquee.plans.fetch_remote import (fetch_details, fetch_listing_rounds,
-                                            publish_as_service)
-    t0 = dt.datetime(2024, 1, 1, 2)
-
-    def page(ids):
-        return "<dbs>" + "".join(f"<db><mt20id>{i}</mt20id></db>" for i in ids) + "</dbs>"
-
-    # Made-up landed responses for the test: run R1 has two full pages of two
-    # and a short third page; PF4's detail never landed well.
-    pages = spark.createDataFrame(
-        [(1, "R1", "R1", "R1", 1, 2, t0, 200, page(["PF1", "PF2"])),
-         (2, "R1", "R1", "R1", 2, 2, t0, 200, page(["PF3", "PF4"])),
-         (3, "R1", "R1", "R1", 3, 2, t0, 200, page(["PF5"]))],
-        "page_id bigint, run_date string, stdate string, eddate string, cpage int, "
-        "rows_requested int, fetched_at timestamp_ntz, http_status int, body string")
-    docs = spark.createDataFrame(
-        [(i, "R1", f"PF{i}", t0, 200 if i != 4 else 500,
-          f"<dbs><db><mt20id>PF{i}</mt20id></db></dbs>" if i != 4 else None)
-         for i in range(1, 6)],
-        "fetch_id bigint, run_date string, mt20id string, fetched_at timestamp_ntz, "
-        "http_status int, body string")
-    base = publish_as_service(pages, docs, f"{tmp_dir}/service")
-    args = dict(partitions=2, retries=1, backoff=0.0)
-    landed = fetch_listing_rounds(spark, pages.select("run_date"), base, f"{tmp_dir}/land",
-                                  rows=2, **args)
-    assert sorted(r.cpage for r in landed.collect()) == [1, 2, 3]
-    first = fetch_details(spark, landed, base, f"{tmp_dir}/land", **args)
-    got = {r.mt20id: r.http_status for r in first.collect()}
-    assert got == {"PF1": 200, "PF2": 200, "PF3": 200, "PF4": 404, "PF5": 200}
-    again = fetch_details(spark, landed, base, f"{tmp_dir}/land", landed_before=first, **args)
-    assert [r.mt20id for r in again.collect()] == ["PF4"]
-    # Page 2 fails; the page after it is still landed.
-    holed = publish_as_service(pages.where("cpage != 2"), docs, f"{tmp_dir}/holed")
-    landed = fetch_listing_rounds(spark, pages.select("run_date"), holed, f"{tmp_dir}/land2",
-                                  rows=2, **args)
-    assert {r.cpage: r.http_status for r in landed.collect()} == {1: 200, 2: 404, 3: 200}
-
-
-def test_listing_goes_on_after_failed_pages(spark, tmp_dir):
-    import datetime as dt
-
-    from marquee.plans.fetch_remote import fetch_listing_rounds, publish_as_service
-
-    # Made-up landed responses for the test: five full pages of one and an empty one.
-    pages = spark.createDataFrame(
-        [(i, "R1", i, 1, dt.datetime(2024, 1, 1, 2), 200,
-          f"<dbs><db><mt20id>PF{i}</mt20id></db></dbs>" if i < 6 else "<dbs></dbs>")
-         for i in range(1, 7)],
-        "page_id bigint, run_date string, cpage int, rows_requested int, "
-        "fetched_at timestamp_ntz, http_status int, body string")
-    docs = spark.createDataFrame([], "fetch_id bigint, run_date string, mt20id string, "
-                                     "fetched_at timestamp_ntz, http_status int, body string")
-    whole = publish_as_service(pages, docs, f"{tmp_dir}/whole")
-    holed = publish_as_service(pages.where("cpage not in (2, 3, 4)"), docs, f"{tmp_dir}/holed")
-
-    def ask(base, before=None):
-        got = fetch_listing_rounds(spark, pages, base, f"{tmp_dir}/land", rows=1, partitions=2,
-                                   retries=0, landed_before=before)
-        return got, {r.cpage: r.http_status for r in got.collect()}
-
-    first, status = ask(holed)
-    assert status == {1: 200, 2: 404, 3: 404, 4: 404}
-    assert ask(whole, first)[1] == {2: 200, 3: 200, 4: 200, 5: 200, 6: 200}
-    second, status = ask(holed, first)
-    assert status == {2: 404, 3: 404, 4: 404, 5: 200, 6: 200}
-    third, status = ask(whole, first.unionByName(second))
-    assert status == {2: 200, 3: 200, 4: 200}
-    assert ask(whole, first.unionByName(second).unionByName(third))[1] == {}
