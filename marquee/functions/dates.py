@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +21,17 @@ def compact_date(c: Column) -> Column:
 
 
 def format_datetime(c: Column, pattern: str = "yyyyMMdd") -> Column:
-    """Format a date or timestamp (default ``yyyyMMdd``)."""
-    return F.date_format(c, pattern)
-
-
-def load_stamp(pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """The load time as text, for audit columns."""
-    return F.date_format(F.current_timestamp(), pattern)
+    """Format a date or timestamp (default ``yyyyMMdd``).
+
+    Patterns of four-digit years and two-digit parts read the parts as they are, so a time
+    without zone that the session's zone skips (02:30 when clocks change) stays as it is.
+    """
+    parts = re.split("(yyyy|MM|dd|HH|mm|ss)", pattern)
+    if re.search("[A-Za-z']", "".join(parts[::2])):
+        return F.date_format(c, pattern)
+    read = {"yyyy": F.year, "MM": F.month, "dd": F.day, "HH": F.hour, "mm": F.minute, "ss": F.second}
+    return F.concat(*(F.lpad(read[p](c).cast("string"), len(p), "0") if p in read else F.lit(p)
+                      for p in parts if p))
 
 
 def local_time(moment: dt.datetime) -> Column:

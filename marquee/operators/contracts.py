@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,28 @@ class ContractViolation(Exception):
     pass
 
 
+def write_checked(df: DataFrame, contract: TableContract, path: str) -> dict[str, int]:
+    """Store ``df`` as Parquet in a new folder and check it in the same pass.
+
+    Faults are counted while the rows are written, and keys are compared on what was
+    stored, so the input is computed once.  Raises if a key is null or repeated: the
+    folder must then not be published.  Returns the other faults, as ``"null prfnm": 3``.
+    """
+    faults = {f"null {c}": F.col(c).isNull() for c in {*contract.key, *contract.required}}
+    if contract.max_length is not None:
+        faults |= {f"too_long {c}": F.length(c) > contract.max_length for c in contract.string_columns()}
+    seen = Observation()
+    df.observe(seen, F.count("*").alias("rows"), *(F.count_if(f).alias(n) for n, f in faults.items())) \
+        .write.option("compression", "snappy").parquet(path)
+    found = {n: k for n, k in seen.get.items() if k and n != "rows"}
+    nulls = [n for n in found if n in {f"null {k}" for k in contract.key}]
+    repeated = contract.key and duplicate_keys(
+        df.sparkSession.read.parquet(path), contract.key).limit(1).collect()
+    if nulls or repeated:
+        raise ContractViolation(f"{contract.name}: {nulls or repeated[0].asDict()}")
+    return found
+
+
 def assert_writable(df: DataFrame, contract: TableContract,
                     allow_duplicates: bool = False) -> None:
     """Block a write while the key is duplicated or a key value is null.

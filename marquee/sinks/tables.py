@@ -7,6 +7,8 @@ balances with one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,21 +48,6 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"no location for {table}")
 
 
-def write_partition(df: DataFrame, spark: SparkSession, table: str, partition_col: str,
-                    value: str, files: int | None = None,
-                    method: str = "repartition") -> str:
-    """Write ``df`` (without the partition column) as one partition's files.
-
-    The partition folder is replaced, so writing a period again replaces
-    that partition only.  Returns the folder.
-    """
-    path = f"{table_location(spark, table).rstrip('/')}/{partition_col}={value}"
-    body = df.drop(partition_col) if partition_col in df.columns else df
-    _files(body, files, method).write.mode("overwrite").option("compression", "snappy") \
-        .parquet(path)
-    return path
-
-
 def publish_partition(spark: SparkSession, table: str, partition_col: str, value: str,
                       path: str | None = None) -> None:
     """Make a written partition visible: register it at its written location."""
@@ -71,9 +58,22 @@ def publish_partition(spark: SparkSession, table: str, partition_col: str, value
     spark.sql(f"REFRESH TABLE {quote_ident(table)}")
 
 
+def publish_partitions(spark: SparkSession, table: str, partition_col: str, values: Iterable[str],
+                       location: str) -> None:
+    """Make many written partitions visible with one statement."""
+    parts = [f"PARTITION ({quote_ident(partition_col)}={quote_text(v)}) "
+             f"LOCATION {quote_text(f'{location}/{partition_col}={v}')}" for v in values]
+    if parts:
+        spark.sql(f"ALTER TABLE {quote_ident(table)} ADD IF NOT EXISTS {' '.join(parts)}")
+        spark.sql(f"REFRESH TABLE {quote_ident(table)}")
+
+
 def table_overwrite(df: DataFrame, table: str, files: int | None = None,
                     method: str = "repartition", path: str | None = None) -> None:
-    """Replace a Snappy Parquet catalog table (readers see the old or new table)."""
+    """Replace a Snappy Parquet catalog table.
+
+    Readers may miss the table while it is written; ``swap_table`` never lets them.
+    """
     w = _files(df, files, method).write.mode("overwrite").format("parquet") \
         .option("compression", "snappy")
     if path is not None:

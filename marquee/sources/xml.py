@@ -9,12 +9,10 @@ only the fields it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.text import blank_to_null
-
 # Fields of one listing record, in the order the service sends them.
 LISTING_FIELDS = ["mt20id", "prfnm", "prfpdfrom", "prfpdto", "fcltynm",
                   "poster", "area", "genrenm", "openrun", "prfstate"]
@@ -56,10 +54,13 @@ def parse_envelope(body: Column, fields: list[str],
 
 
 def well_formed_dbs(body: Column, parsed: Column) -> Column:
-    """True when the body parsed cleanly and its root element is ``<dbs>``."""
+    """True when the body parsed cleanly and its only root element is ``<dbs>``."""
+    # The parser stops after the first root, so a second one has to be looked for.
+    markup = F.regexp_replace(body, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
     return (body.isNotNull()
             & parsed["_corrupt_record"].isNull()
-            & body.rlike(_ROOT_IS_DBS))
+            & body.rlike(_ROOT_IS_DBS)
+            & (F.regexp_count(markup, F.lit(r"</dbs\s*>|<dbs(\s[^>]*)?/>")) == 1))
 
 
 def fetch_status(http_status: Column, body: Column, parsed: Column) -> Column:
@@ -73,9 +74,19 @@ def fetch_status(http_status: Column, body: Column, parsed: Column) -> Column:
             .when(~well_formed_dbs(body, parsed), F.lit("malformed")))
 
 
-def clean_record(rec: Column, fields: list[str]) -> list[Column]:
-    """Record fields as decoded, trimmed text with blanks as null."""
-    return [blank_to_null(rec[f]).alias(f) for f in fields]
+def scan_xml_records(spark: SparkSession, path: str, schema: T.StructType, record: str = "db",
+                     date_format: str = "yyyy.MM.dd") -> DataFrame:
+    """One row per ``record`` element of XML files, of any size.
+
+    Text is read up to each record's end tag, at which Spark can also divide a file, so
+    one large file is parsed by many tasks.  Records must not be nested, and no comment
+    or CDATA section may hold their end tag.
+    """
+    parts = spark.read.option("lineSep", f"</{record}>").text(path)
+    found = parts.select(F.regexp_extract("value", rf"(?s)<{record}[\s>].*", 0).alias("body")).where("body != ''")
+    return found.select(F.from_xml(
+        F.concat("body", F.lit(f"</{record}>")), schema,
+        {"dateFormat": date_format, "ignoreSurroundingSpaces": "false"}).alias("r")).select("r.*")
 
 
 def explode_records(df: DataFrame, column: str = "db",
