@@ -4,6 +4,7 @@ import html
 import itertools
 import random
 import re
+import time
 
 import pytest
 
@@ -63,6 +64,41 @@ def test_names_that_only_mention_other_parts():
     assert main_text(f'<article>{body}</article><ol class="comment-list">{reply}</ol>') == kept
 
 
+def test_adverts_comments_and_other_stories():
+    text = "Some sentences of the article, long enough to be told from a label."
+    for aside in ('<span class="ad">Buy now, really</span>', '<ins class="adsbygoogle">Buy <ins>more</ins></ins>',
+                  '<div class="ad-container"><p>Buy this long and wonderful text, now.</p></div>',
+                  '<div class="advertisement-wrapper">Buy this long text, now.</div>',
+                  '<div class="user-comments"><p>I read this long text, and liked it.</p></div>',
+                  '<div id="disqus_thread">I read this long text, and liked it.</div>',
+                  f'<aside><article><h2>Other</h2><p>{text} No.</p></article></aside>',
+                  '<span class="ad"><div>Buy this long text</div> now</span>'):
+        for page in (f"<article><p>{text}</p>{aside}<p>{text}</p></article>", f"<div><p>{text}</p>{aside}<p>{text}</p></div>"):
+            assert main_text(page) == f"{text}\n{text}", page
+    assert main_text(f'<article><p>{text} <span class="ad">Buy</span> {text}</p></article>') == f"{text} {text}"
+
+
+def test_unclear_blocks_go_with_their_surroundings(monkeypatch):
+    text = "Some sentences of the article, long enough to be told from a label."
+    links = "<ul><li><a href=a>First source</a></li><li><a href=b>Second</a></li></ul>"
+    menu = "<div><ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul></div>"
+    page = f"{menu}<div><h1>Hi</h1><p>{text}</p><p>{text}</p><p>End.</p>{links}<p>Ah</p></div>{menu}<div>Hi</div>"
+    assert main_text(page) == f"Hi\n{text}\n{text}\nEnd.\nFirst source\nSecond\nAh"
+    for edge in ("NEAR", "SIBLING"):
+        monkeypatch.setattr(f"marquee.llm.html_text.{edge}", 0.0)
+    assert "Ah" not in main_text(page)
+
+
+def test_time_grows_with_the_page():
+    r = random.Random(2)
+    block = lambda: r.choice(["<p>Hi</p>", "<li><a href=x>Some link</a></li>", "<div>A longer text of a block.</div>",
+                              '<div class="ad">Buy this</div>', "<section>", "</section>", "<p>x</p>"])
+    page = "".join(block() for _ in range(16_000))
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 2
+
+
 def test_elements_without_an_end_hide_nothing():
     text = "Some sentences of the article, long enough to be told from a label."
     for tag in ('<svg class="icon"/>', "<svg/>", "<svg><title/><path d='M0'/></svg>", "<button>",
