@@ -76,14 +76,21 @@ def _blocks(batch_words, ids, half):
     return start, ids[who], (key & ~U(1)) | block.astype(U)
 
 
+def _as_written(text: bytes, begin: np.ndarray, keep: np.ndarray) -> bytes:
+    """The text without the words that are not kept and the white space after them."""
+    edge = np.flatnonzero(np.diff(keep.astype(np.int8), prepend=1, append=1))
+    at = np.append(begin, len(text))[edge].tolist()
+    return b"".join(text[a:b] for a, b in zip([0, *at[1::2]], [*at[::2], len(text)]))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   size: int = 50) -> DataFrame:
+                   size: int = 50, as_written: bool = False) -> DataFrame:
     """Remove every word covered by a run of ``size`` words that also starts in a
     document with a smaller id; runs are judged on the input texts.
 
     Returns one row per input row: ``row`` (a struct of the other columns,
     whatever their names), the input ``text``, ``n_words``, ``n_removed`` and ``kept``, the words
-    that stay joined by one space.  A null text has no words; texts shorter
+    that stay joined by one space, or ``as_written`` with their own white space.  A null text has no words; texts shorter
     than ``size`` words and repeats inside one document stay.  A null id counts
     as larger than all others; rows with the same id count as one document.
     ``size`` must be even.
@@ -123,10 +130,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             keep = np.cumsum(edge[:-1]) == 0
             kept = np.concatenate(([0], np.cumsum(keep)))[w.first]
             n_words = np.diff(w.first)
+            text_at = np.cumsum([0, *(len(t or b"") + 1 for t in texts)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("text"), pa.array(n_words), pa.array(n_words - np.diff(kept)),
-                 pa.array([b" ".join(compress((t or b"").split(), keep[a:b].tolist()))
-                           for t, a, b in zip(texts, w.first, w.first[1:])],
+                 pa.array([_as_written(t or b"", w.begin[a:b] - at, keep[a:b]) if as_written
+                           else b" ".join(compress((t or b"").split(), keep[a:b].tolist()))
+                           for t, at, a, b in zip(texts, text_at, w.first, w.first[1:])],
                           pa.binary()).cast(pa.string())],
                 names=["row", "text", "n_words", "n_removed", "kept"])
 
