@@ -38,10 +38,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Passages of 50 words and more stay in their first document only.
 
-    Documents of which nothing is left go; texts without such a passage are
-    returned as they are.
+    Documents of which nothing is left go; what stays keeps its line breaks and spaces.
     """
-    rows = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    rows = remove_repeats(docs, as_written=True).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
     size = F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length("kept"))
     made = {"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType)}
