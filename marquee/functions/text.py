@@ -33,14 +33,20 @@ WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(
     chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 
 
+def _outer_ws(c: Column) -> Column:
+    """Whether a text starts or ends with white space, or is empty."""
+    return F.lit(WS_CHARS).contains(F.substring(c, 1, 1)) | F.lit(WS_CHARS).contains(F.substring(c, -1, 1))
+
+
 def trim_ws(c: Column) -> Column:
     """Trim any Unicode white space from both ends (a character-set trim)."""
-    return F.btrim(c, F.lit(WS_CHARS))
+    # A character-set trim walks the whole text, so only texts that need it get one.
+    return F.when(_outer_ws(c), F.btrim(c, F.lit(WS_CHARS))).otherwise(c)
 
 
 def blank_to_null(c: Column) -> Column:
     """Trimmed text, or null when nothing is left."""
-    return F.nullif(trim_ws(c), F.lit(""))
+    return F.when(_outer_ws(c), F.nullif(F.btrim(c, F.lit(WS_CHARS)), F.lit(""))).otherwise(c)
 
 
 def split_cast(cast: Column) -> Column:

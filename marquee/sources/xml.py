@@ -55,12 +55,18 @@ def parse_envelope(body: Column, fields: list[str],
 
 def well_formed_dbs(body: Column, parsed: Column) -> Column:
     """True when the body parsed cleanly and its only root element is ``<dbs>``."""
-    # The parser stops after the first root, so a second one has to be looked for.
+    # The parser stops after the first root, so a second one has to be looked for.  Bodies
+    # that name the root once, nearly all, need no closer look.
+    def once(tag: str) -> Column:
+        return F.octet_length(body) - F.octet_length(F.replace(body, F.lit(tag), F.lit(""))) <= len(tag)
+
     markup = F.regexp_replace(body, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    single = F.when(once("<dbs") & once("</dbs"), True).otherwise(
+        F.regexp_count(markup, F.lit(r"</dbs\s*>|<dbs(\s[^>]*)?/>")) == 1)
     return (body.isNotNull()
             & parsed["_corrupt_record"].isNull()
             & body.rlike(_ROOT_IS_DBS)
-            & (F.regexp_count(markup, F.lit(r"</dbs\s*>|<dbs(\s[^>]*)?/>")) == 1))
+            & single)
 
 
 def fetch_status(http_status: Column, body: Column, parsed: Column) -> Column:
