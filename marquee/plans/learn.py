@@ -1,33 +1,33 @@
-"""Learning over the catalogue: predicting a show's genre from its text.
-
-A Spark ML pipeline: the title, cast, crew, producer and synopsis of each
-show's latest good document are tokenised (words and character bigrams),
-hashed into a fixed-width feature space (no vocabulary passes through the
-driver), weighted by IDF and fed to a multinomial logistic regression.
-Shows are split into training and held-out sets by a hash of their id, so
-the split is stable across runs.
+"""Learning over the catalogue: genres from texts, chart presence from history.
+
+Genres are learned from the archive, whose shows editors filed by hand.  The
+words of a show's title, cast, crew, producer and synopsis are hashed into a
+fixed number of features (no vocabulary passes through the driver), each
+marked with its field, weighted by IDF and fed to a multinomial logistic
+regression.  The model then reads the current catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import blank_to_null
+from marquee.functions.text import blank_to_null, split_cast_clean
 from marquee.operators.latest import latest_by_key
 from marquee.session import shared_dir
 from marquee.sources.tables import read_table
 from marquee.sources.xml import fetch_status, parse_envelope
 
-TEXT_FIELDS = ["prfnm", "prfcast", "prfcrew", "entrpsnm", "sty"]
+TEXT_FIELDS = ["title", "cast_names", "crew", "producer", "synopsis"]
 
 
-def show_texts(docs: DataFrame) -> DataFrame:
+def catalogue_texts(docs: DataFrame) -> DataFrame:
     """Per show, the genre and the text fields of its latest good document."""
-    fields = ["mt20id", "genrenm"] + TEXT_FIELDS
+    fields = ["mt20id", "genrenm", "prfnm", "prfcast", "prfcrew", "entrpsnm", "sty"]
     parsed = parse_envelope(F.col("body"), fields)
     x = docs.select("fetch_id", "fetched_at", "http_status", "body",
                     F.inline(F.array(F.struct(parsed.alias("x")))))
@@ -37,49 +37,72 @@ def show_texts(docs: DataFrame) -> DataFrame:
                     *[blank_to_null(F.col("x.db")[0][f]).alias(f) for f in fields]) \
         .where(F.col("mt20id").isNotNull())
     latest = latest_by_key(rec, ["mt20id"], ["fetched_at", "fetch_id"])
-    text = F.concat_ws(" ", *[F.coalesce(F.col(f), F.lit("")) for f in TEXT_FIELDS])
-    return latest.where(F.col("genrenm").isNotNull()).select("mt20id", "genrenm", text.alias("text"))
-
+    return latest.select(
+        F.col("mt20id").alias("show_id"), F.col("genrenm").alias("genre"),
+        F.col("prfnm").alias("title"), split_cast_clean(F.col("prfcast")).alias("cast_names"),
+        F.col("prfcrew").alias("crew"), F.col("entrpsnm").alias("producer"),
+        F.col("sty").alias("synopsis"))
+
+
+def field_words(shows: DataFrame) -> Column:
+    """The words of all text fields, each marked with the field that it stands in."""
+    def words(field: str) -> Column:
+        text = F.array_join(field, " ") if field == "cast_names" else F.col(field)
+        found = F.filter(F.split(F.lower(text), r"(?U)[\s\p{Punct}]+"), lambda w: w != "")
+        return F.coalesce(F.transform(found, lambda w: F.concat(F.lit(f"{field}:"), w)),
+                          F.array().cast("array<string>"))
+    return F.concat(*[words(f) for f in TEXT_FIELDS])
+
+
+def held_out(df: DataFrame, key: str, percent: int = 20) -> DataFrame:
+    """Flags a stable ``percent`` of rows (by a hash of ``key``) as held out."""
+    return df.withColumn("held_out", F.pmod(F.xxhash64(key), F.lit(100)) < percent)
+
+
+def fit_genres(shows: DataFrame, features: int = 1 << 16) -> PipelineModel:
+    """Learn genres from shows that have one."""
+    labelled = shows.where(F.col("genre").isNotNull())
+    train = labelled.select("genre", field_words(labelled).alias("words")).cache()
+    model = Pipeline(stages=[
+        StringIndexer(inputCol="genre", outputCol="label", handleInvalid="keep"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
+        IDF(inputCol="counts", outputCol="features"),
+        LogisticRegression(maxIter=40, regParam=0.1, family="multinomial")]).fit(train)
+    train.unpersist()
+    return model
 
-def held_out(df: DataFrame, percent: int = 20) -> DataFrame:
-    """Flags a stable ``percent`` of rows (by id hash) as held out."""
-    return df.withColumn("held_out", F.pmod(F.xxhash64("mt20id"), F.lit(100)) < percent)
 
+def predict_genres(model: PipelineModel, shows: DataFrame) -> DataFrame:
+    """Adds the likeliest genre, ``predicted``, and its probability, ``confidence``.
 
-def genre_pipeline(features: int = 1 << 14) -> Pipeline:
-    tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s,.()\[\]]+",
-                         toLowercase=True)
-    chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True,
-                           toLowercase=True)
-    bigrams = NGram(n=2, inputCol="chars", outputCol="bigrams")
-    tf_w = HashingTF(inputCol="words", outputCol="tf_w", numFeatures=features)
-    tf_b = HashingTF(inputCol="bigrams", outputCol="tf_b", numFeatures=features)
-    idf_w = IDF(inputCol="tf_w", outputCol="f_w")
-    idf_b = IDF(inputCol="tf_b", outputCol="f_b")
-    from pyspark.ml.feature import VectorAssembler
-    assemble = VectorAssembler(inputCols=["f_w", "f_b"], outputCol="features")
-    label = StringIndexer(inputCol="genrenm", outputCol="label", handleInvalid="keep")
-    lr = LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0,
-                            family="multinomial")
-    return Pipeline(stages=[tok, chars, bigrams, tf_w, tf_b, idf_w, idf_b, assemble, label, lr])
-
-
-def genre_predictions(shows: DataFrame) -> DataFrame:
-    """Fit on the training shows; predict the held-out shows."""
-    data = held_out(shows)
-    train = data.where(~F.col("held_out")).cache()
-    model = genre_pipeline().fit(train)
-    train.unpersist()
-    labels = model.stages[-2].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    pred = to_name.transform(model.transform(data.where(F.col("held_out"))))
-    return pred.select("mt20id", "genrenm", "predicted",
-                       (F.col("genrenm") == F.col("predicted")).alias("correct"))
+    Shows without any text get the genre that is likeliest before reading.
+    """
+    names, *scoring = model.stages
+    scored = shows.withColumn("words", field_words(shows))
+    for stage in scoring:
+        scored = stage.transform(scored)
+    named = IndexToString(inputCol="prediction", outputCol="predicted",
+                          labels=names.labels).transform(scored)
+    return named.withColumn("confidence", F.array_max(vector_to_array("probability"))) \
+        .select(*shows.columns, "predicted", "confidence")
 
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out genre predictions of a text classifier trained on the catalogue."""
-    return genre_predictions(show_texts(read_table(spark, data_dir, "detail_docs")))
+    """Genres predicted for every archived and current show.
+
+    The model learns from four fifths of the archive.  ``genre`` is the genre
+    on file; on archived rows with ``held_out`` it measures the model, and
+    where it is null ``predicted`` fills the gap.
+    """
+    archive = held_out(read_table(spark, data_dir, "show_texts"), "text_id").select(
+        F.lit("archive").alias("source"), F.col("text_id").cast("string").alias("show_id"),
+        "genre", *TEXT_FIELDS, "held_out")
+    current = catalogue_texts(read_table(spark, data_dir, "detail_docs")).select(
+        F.lit("catalogue").alias("source"), "show_id", "genre", *TEXT_FIELDS,
+        F.lit(True).alias("held_out"))
+    model = fit_genres(archive.where(~F.col("held_out")))
+    return predict_genres(model, archive.unionByName(current)).select(
+        "source", "show_id", "title", "genre", "predicted", "confidence", "held_out")
 
 
 # ---------------------------------------------------------------- chart forecast
@@ -131,7 +154,6 @@ def forecast_presence(features: DataFrame, holdout_months: int = 6) -> DataFrame
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
     train.unpersist()
     scored = model.transform(vec.transform(features.where(F.col("mi") > cut - 1)))
-    from pyspark.ml.functions import vector_to_array
     return scored.select(
         "list_code", "pblprfr_nm", "p_ymd", "rank_co", "volume",
         vector_to_array("probability")[1].alias("p_next_present"),

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans.learn import chart_features, genre_pipeline, held_out
-from marquee.plans.names import resolve_names
+from marquee.plans.learn import (TEXT_FIELDS, chart_features, fit_genres, genre_classifier,
+                                 held_out, predict_genres)
+from marquee.plans.names import (NameRules, judge_reviews, learn_name_rules,
+                                 name_review_decisions, resolve_names)
 from marquee.sources.http import fetch
 
 
@@ -44,15 +46,68 @@ def test_chart_features_label_next_month(spark):
     assert got[("B", "202301")] == (0.0, 1, 2)
 
 
-def test_genre_pipeline_learns_separable_text(spark):
-    # Invented titles whose words give the genre away.
-    rows = []
-    for i in range(120):
-        g = ["뮤지컬", "연극", "무용"][i % 3]
-        word = {"뮤지컬": "musical song", "연극": "drama stage", "무용": "dance ballet"}[g]
-        rows.append((f"PF{i:04d}", g, f"{word} night {i}"))
-    df = held_out(spark.createDataFrame(rows, "mt20id string, genrenm string, text string"))
-    model = genre_pipeline(1 << 10).fit(df.where(~F.col("held_out")))
-    pred = model.transform(df.where(F.col("held_out")))
-    acc = pred.where(F.col("prediction") == F.col("label")).count() / pred.count()
+SHOWS = ("show_id string, genre string, title string, cast_names array<string>, crew string, "
+         "producer string, synopsis string")
+
+
+def test_genres_are_learned_from_separable_text(spark):
+    # Invented synopses whose words give the genre away.
+    words = {"뮤지컬": "musical song", "연극": "drama stage", "무용": "dance ballet"}
+    rows = [(f"PF{i:04d}", g, "night", ["Ann"], None, None, f"{words[g]} night {i}")
+            for i, g in enumerate(list(words) * 40)]
+    shows = held_out(spark.createDataFrame(rows, SHOWS), "show_id")
+    model = fit_genres(shows.where(~F.col("held_out")), 1 << 10)
+    pred = predict_genres(model, shows.where("held_out"))
+    acc = pred.where(F.col("predicted") == F.col("genre")).count() / pred.count()
     assert acc > 0.9
+    # Shows without any text, and with an unknown or missing genre, are predicted too.
+    odd = spark.createDataFrame([("x", None, None, None, None, None, None),
+                                 ("y", "서커스", "", [None], "", "", " ... "),
+                                 ("z", None, "", [], "", "", "ballet dance " * 5000)], SHOWS)
+    got = {r.show_id: r for r in predict_genres(model, odd).collect()}
+    assert got["x"].predicted in words and got["y"].predicted in words
+    assert got["z"].predicted == "무용" and 0 < got["x"].confidence <= 1
+
+
+def test_archived_genres_held_out(spark, data_root):
+    got = genre_classifier(spark, os.path.join(data_root, "sf0.1"))
+    assert not set(TEXT_FIELDS[1:]) & set(got.columns)
+    right, n = got.where("source = 'archive' AND held_out AND genre IS NOT NULL").agg(
+        F.count_if(F.col("genre") == F.col("predicted")), F.count(F.lit(1))).first()
+    assert n > 1000 and right / n > 0.85
+
+
+REVIEWS = "review_id bigint, name_a string, name_b string, same_person boolean"
+
+
+def _reviews(spark, pairs):
+    return spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], REVIEWS)
+
+
+def test_name_rules_follow_the_reviews(spark):
+    # Invented reviews: notes and the title "actor" don't matter, the order of parts does.
+    pairs = []
+    for c in "bcdfghjklm":
+        pairs += [(f"An{c}a Li", f"An{c}a Li (guest)", True), (f"actor An{c}a Li", f"An{c}a Li", True),
+                  (f"An{c}a Li", f"Li An{c}a", False), (f"young An{c}a Li", f"An{c}a Li", False)]
+    pairs += [("Anna Li", "Ana Li", True), (None, "Li", True), ("", "", None), ("(x)", "(y)", False)]
+    rules = learn_name_rules(_reviews(spark, pairs))
+    assert rules == NameRules(("notes",), ("actor",))
+    names = [("Anca Li", "s1"), ("actor anca li(guest)", "s2"), ("Li Anca", "s3"),
+             ("actor", "s4"), ("(guest)", "s5"), ("(new)", "s5")]
+    got = {r.name: r.variants for r in resolve_names(
+        spark.createDataFrame(names, "name string, mt20id string"), rules).collect()}
+    assert got == {"Anca Li": 2, "actor anca li(guest)": 2, "Li Anca": 1, "actor": 1,
+                   "(guest)": 1, "(new)": 1}
+
+
+def test_no_reviews_teach_nothing(spark):
+    assert learn_name_rules(_reviews(spark, []).limit(0)) == NameRules()
+    assert judge_reviews(_reviews(spark, [(None, None, None)])).first().predicted is False
+
+
+def test_reviewed_names_held_out(spark, data_root):
+    got = name_review_decisions(spark, os.path.join(data_root, "sf0.1"))
+    right, n = got.where("held_out AND same_person IS NOT NULL").agg(
+        F.count_if(F.col("same_person") == F.col("predicted")), F.count(F.lit(1))).first()
+    assert n > 1000 and right / n > 0.97
