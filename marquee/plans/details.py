@@ -140,33 +140,29 @@ def merge_details(current: DataFrame, good: DataFrame) -> DataFrame:
     The stored table keeps ``fetched_at`` and ``fetch_id`` of each row so
     that a late retry of an older run never overwrites a newer document.
     """
-    return upsert_latest(current, _upsert_rows(good), ["mt20id"], DOC_ORDER,
+    return merge_details_rows(current, _upsert_rows(good))
+
+
+def merge_details_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """``merge_details`` for rows already in the shape of the stored table."""
+    return upsert_latest(current, rows, ["mt20id"], DOC_ORDER,
                          first_seen=("first_seen", "first_seen"))
 
 
-def merge_runs(spark: SparkSession, parsed: DataFrame, root: str,
+def merge_runs(spark: SparkSession, parsed: DataFrame, path: str,
                runs: list[str] | None = None) -> DataFrame:
-    """Merge runs' good documents into a stored current-show table, run by run.
-
-    The table is kept as hash buckets of show ids (copy-on-write); a merge
-    rewrites only the buckets its shows fall in.  Newer documents replace
-    older ones by (fetched_at, fetch_id), new shows are inserted, shows
-    absent from a run keep their row, and merging a run again changes
-    nothing.  ``runs`` defaults to every run, in run order (a calendar-
-    bounded list).  Returns the stored table.
+    """Add runs' good documents to the rows stored at ``path`` and return the
+    current-show table over everything stored.
+
+    Newer documents replace older ones by (fetched_at, fetch_id), shows absent
+    from a run keep their row, and merging a run again changes nothing.
+    ``runs`` defaults to every run.
     """
-    from marquee.streaming.core import VersionedTable
-    table = VersionedTable(spark, root, ["mt20id"])
     good = good_details(parsed)
-    if runs is None:
-        runs = sorted(r[0] for r in good.select("run_date").distinct().collect())
-
-    for run in runs:
-        batch = _upsert_rows(good.where(F.col("run_date") == run))
-        table.merge(batch, combine=lambda cur, upd: upsert_latest(
-            cur, upd, ["mt20id"], DOC_ORDER, first_seen=("first_seen", "first_seen")))
-    out = table.read()
-    return out if out is not None else empty_current_table(spark)
+    if runs is not None:
+        good = good.where(F.col("run_date").isin(list(runs)))
+    _upsert_rows(good).write.mode("append").parquet(path)
+    return merge_details_rows(empty_current_table(spark), spark.read.parquet(path))
 
 
 def current_shows(parsed: DataFrame) -> DataFrame:

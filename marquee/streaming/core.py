@@ -1,23 +1,22 @@
-"""Structured Streaming plumbing: landed tables as streams, upserted result tables.
+"""Structured Streaming plumbing: landed tables as streams, appended result tables.
 
-A landed table is read as a file stream; the result of a streaming
-aggregation (update mode) is merged into a versioned Parquet table by key
-in ``foreachBatch``.  Each version's marker records the micro-batch id, so
-a batch replayed after a restart is recognised and skipped: the offsets and
-aggregation state live in the query's checkpoint folder, and the table
-changes exactly once per batch.
+A landed table is read as a file stream.  In update mode a streaming
+aggregation gives, with every micro-batch, the whole present row of each key
+that the batch touched.  These rows are appended to Parquet with the batch's
+id, and readers take each key's row of the highest id.  A batch that runs
+again after a restart appends the same rows once more, which changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sinks.fs import new_version_name, path_exists, read_markers, write_marker
+from marquee.operators.latest import latest_by_key
+from marquee.sinks.fs import path_exists
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
@@ -39,86 +38,24 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema=None,
     return reader.parquet(path)
 
 
-class VersionedTable:
-    """A keyed Parquet table kept as hash buckets, updated copy-on-write.
+def run_update_stream(agg: DataFrame, keys: Sequence[str], path: str, checkpoint: str) -> DataFrame:
+    """Run an update-mode aggregation until the input is drained.
 
-    Rows live in ``buckets`` buckets by a hash of the key.  A merge reads
-    and rewrites only the buckets its updates touch, then commits a marker
-    that maps every bucket to its current folder and records the batch id;
-    readers follow the newest marker, so they see the old or the new table,
-    never a mix.  A replayed batch (id not above the last one) is skipped.
+    Returns the present row of every key in the table at ``path``, those of
+    earlier runs included.
     """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 16):
-        self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
-        self.buckets = buckets
-
-    def _markers(self):
-        return [json.loads(t) for _, t in read_markers(self.spark, f"{self.root}/_versions")]
-
-    def _current(self) -> dict:
-        m = self._markers()
-        return m[-1] if m else {"batch": -1, "buckets": {}}
-
-    def last_batch(self) -> int:
-        return self._current()["batch"]
-
-    def read(self) -> DataFrame | None:
-        paths = list(self._current()["buckets"].values())
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def _bucket(self):
-        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-    def merge(self, updates: DataFrame, batch_id: int | None = None, combine=None) -> None:
-        """Merge ``updates``; a ``batch_id`` not above the last one is skipped,
-        ``None`` always applies (for idempotent ``combine`` rules)."""
-        state = self._current()
-        if batch_id is None:
-            batch_id = state["batch"] + 1
-        elif batch_id <= state["batch"]:
-            return
-        mapping = dict(state["buckets"])
-        upd = updates.withColumn("__bucket", self._bucket())
-        touched = sorted(r[0] for r in upd.select("__bucket").distinct().collect())
-        name = new_version_name()
-        if touched:
-            old = [mapping[str(b)] for b in touched if str(b) in mapping]
-            upd = upd.drop("__bucket")
-            if old:
-                cur = self.spark.read.parquet(*old)
-                if combine is not None:
-                    result = combine(cur, upd)
-                else:
-                    result = cur.join(upd.select(*self.keys), self.keys, "left_anti") \
-                        .unionByName(upd)
-            else:
-                # Updates may hold several rows of one key (e.g. two copies
-                # of a file in one batch); the combine rule settles them.
-                result = combine(upd.limit(0), upd) if combine is not None else upd
-            path = f"{self.root}/v-{name}"
-            (result.withColumn("__bucket", self._bucket()).repartition("__bucket")
-             .write.mode("errorifexists").partitionBy("__bucket").parquet(path))
-            for b in touched:
-                folder = f"{path}/__bucket={b}"
-                if path_exists(self.spark, folder):
-                    mapping[str(b)] = folder
-                else:
-                    mapping.pop(str(b), None)
-        write_marker(self.spark, f"{self.root}/_versions", name,
-                     json.dumps({"batch": batch_id, "buckets": mapping}))
-
-
-def run_update_stream(agg: DataFrame, table: VersionedTable, checkpoint: str,
-                      combine=None) -> None:
-    """Run an update-mode aggregation until the input is drained, merging
-    every micro-batch into ``table``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, combine)
+        # Dealing by key lets Spark size the files by their data.
+        (batch.repartition(*keys).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(path))
 
     q = (agg.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    spark = agg.sparkSession
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], agg.schema)
+    return latest_by_key(spark.read.parquet(path), keys, ["batch_id"]).select(*agg.columns)
 
 
 def run_append_stream(df: DataFrame, path: str, checkpoint: str) -> None:
@@ -126,7 +63,3 @@ def run_append_stream(df: DataFrame, path: str, checkpoint: str) -> None:
     q = (df.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def ensure_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

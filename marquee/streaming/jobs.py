@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import dotted_date
 from marquee.functions.text import blank_to_null
 from marquee.plans.details import parse_details
-from marquee.plans.trends import TREND_FIELDS, parse_trend_lines
+from marquee.plans.trends import keyword_daily, load_trend_lines
 from marquee.session import scratch_path
-from marquee.sources.feeds import bind
 from marquee.sources.xml import LISTING_FIELDS, fetch_status, parse_envelope
-from marquee.streaming.core import VersionedTable, read_stream, run_append_stream, run_update_stream
+from marquee.streaming.core import read_stream, run_append_stream, run_update_stream
 
 
 # ------------------------------------------------------------ details
@@ -47,13 +46,8 @@ def detail_stream_latest(spark: SparkSession, data_dir: str, root: str | None =
     bad = parse_details(docs).where(F.col("status") != "ok") \
         .select("fetch_id", "run_date", "mt20id", "fetched_at", "status")
     run_append_stream(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
-    table = VersionedTable(spark, f"{root}/shows", ["mt20id"])
-    run_update_stream(latest_details_stream(docs), table, f"{root}/_checkpoint_shows")
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "mt20id string, mt10id string, prfnm string, "
-                                         "prfpdto date, prfcast string, prfstate string, "
-                                         "fetched_at timestamp_ntz, updates bigint")
+    out = run_update_stream(latest_details_stream(docs), ["mt20id"], f"{root}/shows",
+                            f"{root}/_checkpoint_shows")
     return out.select("mt20id", "r.mt10id", "r.prfnm", "r.prfpdto", "r.prfcast", "r.prfstate",
                       "r.fetched_at", F.size("ids").cast("bigint").alias("updates"))
 
@@ -85,10 +79,9 @@ def listing_new_shows_stream(spark: SparkSession, data_dir: str, root: str | Non
                              files_per_batch: int | None = None) -> DataFrame:
     """Each show once, when first listed, from the listing-page stream."""
     root = root or scratch_path(spark, "listing_stream")
-    table = VersionedTable(spark, f"{root}/shows", ["mt20id"])
     pages = read_stream(spark, data_dir, "listing_pages", files_per_batch=files_per_batch)
-    run_update_stream(first_listing_stream(pages), table, f"{root}/_checkpoint")
-    out = table.read()
+    out = run_update_stream(first_listing_stream(pages), ["mt20id"], f"{root}/shows",
+                            f"{root}/_checkpoint")
     return out.select("mt20id", "first_run", "first_seen", "r.prfnm", "r.prfpdfrom", "r.genrenm")
 
 
@@ -112,9 +105,8 @@ def fetch_stream_error_windows(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("http_status") != 200, 1)).alias("failed")) \
         .select("source", F.col("w.start").alias("window_start"), "requests", "failed")
-    table = VersionedTable(spark, f"{root}/windows", ["source", "window_start"])
-    run_update_stream(agg, table, f"{root}/_checkpoint")
-    out = table.read()
+    out = run_update_stream(agg, ["source", "window_start"], f"{root}/windows",
+                            f"{root}/_checkpoint")
     return out.where((F.col("requests") >= 20) & (F.col("failed") * 10 > F.col("requests"))) \
         .select("source", F.col("window_start").cast("timestamp_ntz"), "requests", "failed")
 
@@ -126,51 +118,30 @@ LATENESS_DAYS = 30
 
 
 def trend_copies_stream(lines: DataFrame) -> DataFrame:
-    """Streaming aggregation: per file, its latest copy's records.
+    """Streaming aggregation: the lines of every copy of a file.
 
     Copies landing more than 30 days after the file's day are ignored, so
-    the watermark on ``delivered_at`` lets the state of a file be dropped
-    once no copy of it can be accepted any more.
+    the watermark on ``delivered_at`` lets the state of a copy be dropped
+    once no line of it can be accepted any more.
     """
     day = F.to_timestamp(F.regexp_extract("file_name", r"_(\d{8})\.csv$", 1), "yyyyMMdd")
     timely = (lines.withColumn("event_time", F.col("delivered_at").cast("timestamp"))
               .withWatermark("event_time", f"{LATENESS_DAYS + 1} days")
               .where(F.col("delivered_at") <= day + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")))
-    p = parse_trend_lines(timely, keep=("event_time",)).where("accepted").select(
-        "file_name", "delivered_at", "event_time", "line_no", "list_code",
-        F.struct(*bind(F.col("fields"), TREND_FIELDS)).alias("rec"))
-    per_copy = p.groupBy("file_name", "delivered_at", "event_time").agg(
-        F.first("list_code").alias("list_code"),
-        F.collect_list(F.struct("line_no", "rec")).alias("recs"))
-    return per_copy
-
-
-def _replace_file_rows(cur: DataFrame, upd: DataFrame) -> DataFrame:
-    # A newer copy of a file replaces the stored copy; an older one is ignored.
-    # Lines of one copy may arrive in several batches and are put together.
-    both = cur.unionByName(upd)
-    latest = both.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    return both.join(latest, ["file_name", "delivered_at"], "left_semi") \
-        .groupBy("file_name", "delivered_at").agg(
-            F.max("event_time").alias("event_time"), F.first("list_code").alias("list_code"),
-            F.array_distinct(F.flatten(F.collect_list("recs"))).alias("recs")).select(cur.columns)
+    return timely.groupBy("file_name", "delivered_at", "event_time").agg(
+        F.collect_list(F.struct("line_no", "line")).alias("lines"))
 
 
 def trend_stream_daily(spark: SparkSession, data_dir: str, root: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Daily keyword totals from the trend-line stream; later copies of a file
-    replace earlier ones, copies later than 30 days are ignored."""
+    replace earlier ones, copies later than 30 days are ignored.
+
+    A copy replaces the earlier ones even when none of its lines is valid.
+    """
     root = root or scratch_path(spark, "trend_stream")
     lines = read_stream(spark, data_dir, "trend_lines", files_per_batch=files_per_batch)
-    copies = trend_copies_stream(lines)
-    table = VersionedTable(spark, f"{root}/files", ["file_name"])
-    run_update_stream(copies, table, f"{root}/_checkpoint", combine=_replace_file_rows)
-    files = table.read().drop("event_time")
-    recs = (files.select("list_code", F.explode(F.array_distinct("recs")).alias("x"))
-            .select("list_code", "x.rec.*"))
-    return recs.groupBy("list_code", "sccnt_de", "srchwrd_nm").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("mobile_sccnt_value").cast("bigint").alias("mobile"),
-        F.sum("pc_sccnt_value").cast("bigint").alias("pc"),
-        F.sum("sccnt_sm_value").cast("bigint").alias("total"),
-        F.min("all_kwrd_rank_co").alias("best_rank"))
+    copies = run_update_stream(trend_copies_stream(lines), ["file_name", "delivered_at"],
+                               f"{root}/copies", f"{root}/_checkpoint")
+    landed = copies.select("file_name", "delivered_at", F.inline("lines"))
+    return keyword_daily(load_trend_lines(landed, with_source=True))
