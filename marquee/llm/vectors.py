@@ -7,10 +7,11 @@ further apart than the threshold plus both radii.  Node pairs that lie within th
 threshold as a whole are counted without looking at their members.  The result is
 exact.
 
-Equal vectors are one row throughout.  Vectors are dealt to blocks of bounded size
-and every two blocks meet in one task, so no task grows with the input; the number
-of tasks grows with the square of the number of distinct vectors, as every exact
-search does that its bounds cannot prune.
+Equal vectors are one row throughout.  Vectors are dealt to blocks of bounded size,
+each stored once, and tasks read the blocks that they compare.  So no task grows with
+the input, and what is stored grows in proportion to it; the number of comparisons
+grows with the square of the number of distinct vectors, as in every exact search that
+its bounds cannot prune.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.postings import partitions
 from marquee.operators.components import link_components
 from marquee.session import shared_dir
 from marquee.shipping import by_value
@@ -112,6 +112,31 @@ def close_pairs(a: np.ndarray, tree_a: tuple, b: np.ndarray, tree_b: tuple, cosi
     return near_a, near_b, links
 
 
+def unit(v: np.ndarray) -> np.ndarray:
+    """Vectors in double precision, scaled to length 1."""
+    v = v / np.abs(v).max(axis=1).astype(np.float64)[:, None]
+    return v / np.linalg.norm(v, axis=1)[:, None]
+
+
+def spanning_links(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As few of the links as connect the same vectors."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (y := above.get(x, x)) != x:
+            above[x] = above.get(y, y)
+            x = y
+        return x
+
+    kept = []
+    for a, b in links:
+        p, q = top(a), top(b)
+        if p != q:
+            above[p] = q
+            kept.append((a, b))
+    return kept
+
+
 def near_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding",
                  cosine: float = 0.9) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row.
@@ -129,63 +154,61 @@ def near_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
     usable = x.isNotNull() & ~bad & F.exists(x, lambda v: v != 0)
     # Adding 0.0 turns -0.0 into 0.0.
     same = F.transform(x, lambda v: v + F.lit(0.0))
-    ids = rows.select(F.col(vec_id).alias("id"), F.when(usable, same).alias("x"))
-    coded = ids.select("id", F.when(F.col("x").isNotNull(), F.sha2(F.array_join(
-        F.transform("x", lambda v: v.cast("string")), ","), 256)).alias("code"), "x")
+    ids = rows.select(F.col(vec_id).alias("id"), F.when(usable, same).alias("x"), F.col(vector).alias("given"))
+    coded = ids.select("id", F.when(F.col("x").isNotNull(), F.unhex(F.sha2(F.array_join(
+        F.transform("x", lambda v: v.cast("string")), ","), 256))).alias("code"), "given")
     classes = coded.where("code is not null").groupBy("code").agg(
-        F.first("x").alias("x"), F.count(F.lit(1)).alias("n"), F.min("id").alias("low"))
-    classes = classes.select("code", "x", "n", "low", F.xxhash64("code").alias("key"),
-                             F.size("x").alias("length")).checkpoint()
+        F.first("given").alias("x"), F.count(F.lit(1)).alias("n"), F.min("id").alias("low"))
+    classes = classes.withColumn("key", F.monotonically_increasing_id()).checkpoint()
     blocks = max(1, -(-classes.count() // BLOCK))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple, list] = {}
         for batch in batches:
-            for block, length, code, n, vector in zip(*(c.to_pylist() for c in batch.columns)):
-                groups.setdefault((length, block), []).append((code, n, vector))
+            for block, length, key, n, vector in zip(*(c.to_pylist() for c in batch.columns)):
+                groups.setdefault((length, block), []).append((key, n, vector))
         for (length, block), held in groups.items():
-            code, n, v = zip(*held)
-            v = np.array(v)
-            v /= np.abs(v).max(axis=1)[:, None]
-            v /= np.linalg.norm(v, axis=1)[:, None]
-            order, root = cover_tree(v)
-            data = pickle.dumps((np.array(code)[order], np.array(n)[order], v[order], root))
+            key, n, v = zip(*held)
+            v = np.array(v, dtype=np.float64)
+            order, root = cover_tree(unit(v))
+            single = v.astype(np.float32) if np.abs(v).max() < 1e38 else v
+            v = single if np.array_equal(single, v) else v
+            data = pickle.dumps((np.array(key)[order], np.array(n)[order], v[order], root))
             yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int32()),
                                               "block": pa.array([block], pa.int32()), "tree": [data]})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held = None, []
         for batch in batches:
-            for *now, tree in zip(*(c.to_pylist() for c in batch.columns)):
-                if now != task:
-                    task, held = now, []
-                held.append(pickle.loads(tree))
-                if task[1] == task[2] or len(held) == 2:
-                    yield pairs(held[0], held[-1])
-
-    def pairs(one, two) -> pa.RecordBatch:
-        a, b, links = close_pairs(one[2], one[3], two[2], two[3], cosine, one[1], two[1])
-        p, q = np.flatnonzero(a), np.flatnonzero(b)
-        link = [(one[0][i], two[0][j]) for i, j in links]
-        return pa.RecordBatch.from_pydict({
-            "code": pa.array([*one[0][p], *two[0][q], *(i for i, _ in link)], pa.string()),
-            "n_near": pa.array([*a[p], *b[q], *(0 for _ in link)], pa.int64()),
-            "other": pa.array([None] * (len(p) + len(q)) + [j for _, j in link], pa.string())})
-
-    trees = classes.select(F.pmod("key", F.lit(blocks)).cast("int").alias("block"), "length", "code",
-                           "n", "x").repartition(blocks, "block").mapInArrow(
-        grow, "length int, block int, tree binary").checkpoint()
-    # A block meets itself and every other one; both sides name the meeting alike.
-    meetings = trees.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "length", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "tree")
-    found = meetings.repartition(max(partitions(rows), blocks * (blocks + 1) // 2), "length", "i", "j") \
-        .sortWithinPartitions("length", "i", "j").mapInArrow(
-        compare, "code string, n_near long, other string").checkpoint()
-    near = found.groupBy("code").agg(F.sum("n_near").alias("n_near"))
-    group = link_components(found.where("other is not null and code != other"), "code", "other")
-    joined = classes.select("code", "n", "low").join(
-        group.withColumnRenamed("vertex", "code"), "code", "left").join(near, "code", "left") \
-        .withColumn("component", F.coalesce("component", "code"))
+            for same, *trees in zip(*batch.columns):
+                (key_a, n_a, a, tree_a), *other = (pickle.loads(t.as_buffer()) for t in trees[:2 - same.as_py()])
+                a = unit(a)
+                key_b, n_b, b, tree_b = (other[0][0], other[0][1], unit(other[0][2]), other[0][3]) \
+                    if other else (key_a, n_a, a, tree_a)
+                near_a, near_b, links = close_pairs(a, tree_a, b, tree_b, cosine, n_a, n_b)
+                p, q = np.flatnonzero(near_a), np.flatnonzero(near_b)
+                i, j = np.array(links, dtype=np.int64).reshape(-1, 2).T
+                links = spanning_links(list(zip(key_a[i].tolist(), key_b[j].tolist())))
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.array([*key_a[p], *key_b[q], *(i for i, _ in links)], pa.int64()),
+                    "n_near": pa.array([*near_a[p], *near_b[q], *(0 for _ in links)], pa.int64()),
+                    "other": pa.array([None] * (len(p) + len(q)) + [j for _, j in links], pa.int64())})
+
+    trees = classes.select(F.pmod(F.xxhash64("code"), F.lit(blocks)).cast("int").alias("block"),
+                           F.size("x").alias("length"), "key", "n", "x").repartition(blocks, "block").mapInArrow(
+        grow, "length int, block int, tree binary")
+    # Few blocks lie together, so that a task's comparisons fit in memory.
+    together = min(8, -(-blocks // 40))
+    trees = trees.repartitionById(-(-blocks // together), F.floor(F.col("block") / together).cast("int")).checkpoint()
+    # Every two parts of the stored trees are read by one task; nothing is shuffled for it.
+    one, two = trees.alias("one"), trees.hint("shuffle_replicate_nl").alias("two")
+    found = one.join(two, F.expr("one.length = two.length and one.block <= two.block")).select(
+        F.expr("one.block = two.block").alias("same"), "one.tree", F.col("two.tree").alias("other")).mapInArrow(
+        compare, "key long, n_near long, other long").checkpoint()
+    near = found.groupBy("key").agg(F.sum("n_near").alias("n_near"))
+    group = link_components(found.where("other is not null"), "key", "other")
+    joined = classes.select("code", "key", "n", "low").join(
+        group.withColumnRenamed("vertex", "key"), "key", "left").join(near, "key", "left") \
+        .withColumn("component", F.coalesce("component", "key"))
     lowest = joined.groupBy("component").agg(F.min("low").alias("component_id"))
     known = joined.join(lowest, "component").select(
         "code", "component_id", (F.col("n") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"))

@@ -1,5 +1,7 @@
 """Near vectors against the full cosine matrix."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -46,3 +48,26 @@ def test_landed_embeddings(spark, data_root):
             spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet").collect()]
     got = vectors.embedding_groups(spark, f"{data_root}/sf0.01").collect()
     assert {x[0]: tuple(x)[1:] for x in got} == plain(rows)
+
+
+def test_stored_data_grows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 30)
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for top in disk.localDirsString()
+                   for at, _, files in os.walk(top) for f in files)
+
+    def written(n):
+        rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(n).normal(size=(n, 64)))]
+        frame, before = spark.createDataFrame(rows, "vec_id long, embedding array<double>"), stored()
+        assert vectors.near_vectors(frame).count() == n
+        return stored() - before
+
+    assert written(600) < 3 * written(300)
+
+
+def test_spanning_links_connect_the_same_vectors():
+    links = [(i, j) for i in range(5) for j in range(5, 9)] + [(20, 21), (21, 22), (20, 22)]
+    kept = vectors.spanning_links(links)
+    assert len(kept) == 8 + 2 and set(kept) <= set(links)
