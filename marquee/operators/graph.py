@@ -35,22 +35,9 @@ def connected_components(incidence: DataFrame, vertex: str, group: str) -> DataF
     return labels.join(sizes, "component").select(vertex, "component", "size")
 
 
-def _aitken(r2, r1, r0):
-    """Aitken's delta-squared extrapolation of a geometrically converging value.
-
-    Applied only where the last two changes have the same sign and shrink,
-    i.e. where the sequence behaves geometrically; elsewhere the value is kept.
-    """
-    d1, d2 = r1 - r0, r2 - r1
-    den = d2 - d1
-    ratio = F.try_divide(d2, d1)
-    use = (F.abs(den) > F.lit(1e-300)) & (ratio > 0) & (ratio < 1)
-    return F.when(use, r2 - F.try_divide(d2 * d2, den)).otherwise(r2)
-
-
 def co_membership_pagerank(incidence: DataFrame, vertex: str, group: str,
                            damping: float = 0.85, tol: float = 1e-9,
-                           max_iter: int = 500, extrapolate_every: int = 8) -> DataFrame:
+                           max_iter: int = 500) -> DataFrame:
     """PageRank on the weighted co-membership graph, computed from incidences.
 
     The edge weight between two vertices is the number of groups they share.
@@ -59,10 +46,13 @@ def co_membership_pagerank(incidence: DataFrame, vertex: str, group: str,
     with ``x(a) = r(a) / W(a)`` and ``S(g)`` the sum of ``x`` over g -- two
     aggregations per iteration instead of a pass over all pairs.  Vertices
     without edges get teleport mass plus an equal share of their own
-    (dangling) mass, whose fixed point is a closed form.  Every
-    ``extrapolate_every`` steps the ranks are extrapolated (Aitken), which
-    roughly halves the steps needed; the stopping rule always looks at a
-    plain step, which stops once its L1 change is below ``tol``.  Returns
+    (dangling) mass, whose fixed point is a closed form.
+
+    The graph is undirected, so the steps' error has real factors of at most
+    ``damping`` and Chebyshev's weights apply: each step is combined with the
+    ranks before it, which more than halves the steps and keeps their number
+    from growing with the graph.  The stopping rule always looks at a plain
+    step, which stops once its L1 change is below ``tol``.  Returns
     ``(vertex, score)``.
     """
     spark = incidence.sparkSession
@@ -98,28 +88,23 @@ def co_membership_pagerank(incidence: DataFrame, vertex: str, group: str,
         .select(vertex, group)
     by_vertex = linked.repartition(parts, vertex).checkpoint()
     by_group = linked.repartition(parts, group).checkpoint()
-    ranks = ranks.withColumn("p", F.col("r")).withColumn("q", F.col("r"))
+    ranks, weight = ranks.withColumn("p", F.col("r")), 1.0
     for i in range(1, max_iter + 1):
         x = ranks.where(F.col("w") > 0).select(vertex, (F.col("r") / F.col("w")).alias("x"))
         s = by_vertex.join(x, vertex).groupBy(group).agg(F.sum("x").alias("s"))
         y = by_group.join(s, group).groupBy(vertex).agg(F.sum("s").alias("ys"))
+        # Each step reads the previous one twice, so the lineage is cut
+        # with a reliable checkpoint at every step.
         new = ranks.join(y, vertex, "left").select(
-            vertex, "w", "deg",
+            vertex, "w", "deg", "r", "p",
             F.when(F.col("w") == 0, F.col("r")).otherwise(
                 F.lit(base) + F.lit(d) * (F.coalesce("ys", F.lit(0.0))
                                           - F.col("deg") * F.col("r") / F.col("w")))
-            .alias("r"),
-            F.col("r").alias("p"), F.col("p").alias("q"))
-        # Each step reads the previous one twice, so the lineage is cut
-        # with a reliable checkpoint at every step.
-        new = new.checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("p")))).first()[0] or 0.0
-        ranks = new
+            .alias("step")).checkpoint()
+        delta, total = new.agg(F.sum(F.abs(F.col("step") - F.col("r"))), F.sum("step")).first()
         if delta < tol:
-            break
-        if i == max_iter:
-            raise RuntimeError(f"no convergence to {tol} within {max_iter} steps")
-        if extrapolate_every and i % extrapolate_every == 0:
-            ranks = ranks.withColumn("r", _aitken(F.col("r"), F.col("p"), F.col("q")))
-    total = ranks.agg(F.sum("r")).first()[0] or 1.0
-    return ranks.select(vertex, (F.col("r") / F.lit(total)).alias("score"))
+            return new.select(vertex, (F.col("step") / F.lit(total)).alias("score"))
+        ranks = new.select(vertex, "w", "deg", F.col("r").alias("p"),
+                           (F.col("p") + F.lit(weight) * (F.col("step") - F.col("p"))).alias("r"))
+        weight = 1 / (1 - d * d / 2) if i == 1 else 1 / (1 - d * d * weight / 4)
+    raise RuntimeError(f"no convergence to {tol} within {max_iter} steps")

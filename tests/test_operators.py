@@ -78,6 +78,14 @@ def test_components_brute_force(spark):
                    "e": ("e", 2), "f": ("e", 2), "g": ("g", 1)}
 
 
+def test_pagerank_needs_few_steps_beside_a_hub(spark):
+    chain = [(f"v{i + j:02}", f"c{i}") for i in range(50) for j in (0, 1)]
+    hub = [x for i in range(50) for x in (("v00", f"h{i}"), (f"w{i}", f"h{i}"))]
+    rows = spark.createDataFrame(chain + hub, "name string, show string")
+    got = co_membership_pagerank(rows, "name", "show", max_iter=60)
+    assert got.count() == 101 and abs(got.agg(F.sum("score")).first()[0] - 1) < 1e-9
+
+
 def test_pagerank_matches_dense_power_iteration(spark):
     rows = [("a", "s1"), ("b", "s1"), ("c", "s1"), ("b", "s2"), ("c", "s2"), ("d", "s3"),
             ("c", "s3"), ("e", "s4")]
