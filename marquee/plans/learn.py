@@ -153,11 +153,14 @@ def forecast_presence(features: DataFrame, holdout_months: int = 6) -> DataFrame
     train = vec.transform(features.where((F.col("mi") <= cut - 1))).cache()
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
     train.unpersist()
-    scored = model.transform(vec.transform(features.where(F.col("mi") > cut - 1)))
-    return scored.select(
+    # Scored by plain columns: the result's plan then holds no functions of the model, which
+    # a session may be unable to send to its tasks.
+    margin = sum((F.col(c).cast("double") * float(w) for c, w in zip(cols, model.coefficients)),
+                 F.lit(0.0)) + float(model.intercept)
+    return features.where(F.col("mi") > cut - 1).select(
         "list_code", "pblprfr_nm", "p_ymd", "rank_co", "volume",
-        vector_to_array("probability")[1].alias("p_next_present"),
-        (F.col("prediction") == 1.0).alias("predicted_present"),
+        (1 - 1 / (1 + F.exp(margin))).alias("p_next_present"),
+        (margin > 0).alias("predicted_present"),
         F.when(F.col("mi") < last, F.col("label") == 1.0).alias("actual_present"))
 
 

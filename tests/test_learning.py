@@ -4,8 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans.learn import (TEXT_FIELDS, chart_features, fit_genres, genre_classifier,
-                                 held_out, predict_genres)
+from marquee.plans.learn import (TEXT_FIELDS, chart_features, fit_genres, forecast_presence,
+                                 genre_classifier, held_out, predict_genres)
 from marquee.plans.names import (NameRules, judge_reviews, learn_name_rules,
                                  name_review_decisions, resolve_names)
 from marquee.sources.http import fetch
@@ -111,3 +111,28 @@ def test_reviewed_names_held_out(spark, data_root):
     right, n = got.where("held_out AND same_person IS NOT NULL").agg(
         F.count_if(F.col("same_person") == F.col("predicted")), F.count(F.lit(1))).first()
     assert n > 1000 and right / n > 0.97
+
+
+def test_resolve_names_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(name):
+        read.add(1)
+        return name
+
+    rows = spark.createDataFrame([("kim a", "s1"), ("Kim A", "s2"), ("lee", "s1")], "name string, mt20id string")
+    names = rows.select(F.udf(seen)("name").alias("name"), "mt20id")
+    assert {r.name: (r.variants, r.shows) for r in resolve_names(names).collect()} == {
+        "kim a": (2, 2), "Kim A": (2, 2), "lee": (1, 1)}
+    assert read.value == 3
+
+
+def test_forecast_scores_with_plain_columns(spark):
+    months = [f"{y}{m:02}" for y in (2022, 2023) for m in range(1, 13)]
+    ranks = [("L", f"show {i}", m, 1 + i) for i in range(8) for k, m in enumerate(months) if (k // (i + 1)) % 2 == 0]
+    features = chart_features(spark.createDataFrame(
+        ranks, "list_code string, pblprfr_nm string, p_ymd string, rank_co int"))
+    got = forecast_presence(features)
+    assert "UDF" not in got._jdf.queryExecution().optimizedPlan().toString()
+    rows = got.collect()
+    assert rows and all(0 < r.p_next_present < 1 and r.predicted_present == (r.p_next_present > 0.5) for r in rows)
