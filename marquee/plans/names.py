@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import WS, nfkc_lower
 from marquee.plans.details import cast_tokens, detail_parse
+from marquee.session import shared_dir
 from marquee.sources.tables import read_table
 
 DIFFERENCES = ("notes", "doubled", "order")
@@ -129,13 +130,16 @@ def learn_name_rules(reviews: DataFrame, max_titles: int = 1000) -> NameRules:
 
 def resolve_names(names: DataFrame, rules: NameRules = NameRules()) -> DataFrame:
     """Per written name: the canonical name of its group and group evidence."""
-    keyed = names.withColumn("key", name_key(nfkc_lower(F.col("name")), rules))
-    forms = keyed.groupBy("key", "name").agg(F.count(F.lit(1)).alias("uses"),
-                                             F.count_distinct("mt20id").alias("name_shows"))
+    shared_dir(names.sparkSession)
+    # Documents are parsed once, and normal forms are made once for each written name.
+    seen = names.groupBy("name", "mt20id").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    forms = seen.groupBy("name").agg(F.sum("uses").alias("uses"), F.count("mt20id").alias("name_shows"))
+    forms = forms.withColumn("key", name_key(nfkc_lower(F.col("name")), rules)).checkpoint()
     groups = forms.groupBy("key").agg(
         F.min_by("name", F.struct(-F.col("uses"), F.col("name"))).alias("person"),
         F.count(F.lit(1)).alias("variants"))
-    shows = keyed.groupBy("key").agg(F.count_distinct("mt20id").alias("shows"))
+    shows = seen.join(forms.select("name", "key"), "name").groupBy("key").agg(
+        F.count_distinct("mt20id").alias("shows"))
     return (forms.join(groups, "key").join(shows, "key")
             .select("name", "person", "variants", "name_shows", "shows"))
 
