@@ -14,7 +14,7 @@ from marquee.operators.graph import connected_components
 from marquee.plans import fetches, ranking, trends
 from marquee.sources.feeds import decimal_field
 from marquee.sources.xml import fetch_status, parse_envelope
-from marquee.streaming.jobs import _replace_file_rows
+from marquee.streaming.jobs import trend_stream_daily
 
 T0 = dt.datetime(2023, 1, 3)
 
@@ -80,11 +80,14 @@ def test_first_entries_without_a_title_stay(spark):
     assert [x.rank_co for x in ranking.new_entries(ranks).collect()] == [1]
 
 
-def test_a_copy_that_arrives_in_parts_is_put_together(spark):
-    schema = "file_name string, delivered_at timestamp_ntz, event_time timestamp_ntz, list_code string, recs array<int>"
-    part = lambda day, recs: spark.createDataFrame(
-        [("f", T0 + dt.timedelta(days=day), T0, "a", recs)], schema)
-    table = part(0, [9]).limit(0)
-    for new in (part(1, [1, 2]), part(0, [7]), part(1, [2, 3])):
-        table = _replace_file_rows(table, new)
-    assert [sorted(x.recs) for x in table.collect()] == [[1, 2, 3]]
+def test_a_copy_that_arrives_in_parts_is_put_together(spark, tmp_dir):
+    def part(day, numbers):
+        rows = [("search_trend_a_20230102.csv", n + 1, trend_line(n).replace("word", f"word {n}"),
+                 T0 + dt.timedelta(days=day)) for n in numbers]
+        spark.createDataFrame(rows, "file_name string, line_no int, line string, delivered_at timestamp_ntz") \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_dir}/trend_lines.parquet")
+
+    for day, numbers in ((1, [1, 2]), (0, [7]), (1, [2, 3])):
+        part(day, numbers)
+        table = trend_stream_daily(spark, tmp_dir, f"{tmp_dir}/stream")
+    assert sorted((x.srchwrd_nm, x.rows) for x in table.collect()) == [("word 1", 1), ("word 2", 1), ("word 3", 1)]
